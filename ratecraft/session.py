@@ -33,17 +33,22 @@ def local_session(app_name: str = "ratecraft", cores: str = "*", shuffle_partiti
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The session's shared work folder, from its checkpoint setting."""
+    """The shared work folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    A local session with neither gets a new temporary folder; a cluster
+    session with neither is refused, since task-local folders are not shared.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratecraft-"))
-        else:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ratecraft-"))
         current = sc.getCheckpointDir()
     return current
 
