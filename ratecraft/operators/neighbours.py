@@ -23,7 +23,10 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators.aggregates import global_mean_rating, item_mean_rating, user_mean_rating
@@ -45,18 +48,23 @@ def request_keys(requests: DataFrame) -> DataFrame:
     return requests.select("user_id", "business_id").distinct()
 
 
-def candidate_cells(keys: DataFrame, train: DataFrame, edges: DataFrame) -> DataFrame:
-    """Candidates per request, one row per (neighbour, rating) cell with ``cnt`` lines.
-
-    Columns: ``user_id, business_id, neighbour_id, neighbour_rating, cnt, sim``.
-    """
-    linked = keys.join(directed_edges(edges).select("business_id", "neighbour_id", "sim"), "business_id")
-    cells = rated_value_cells(train).select(
+def neighbour_cells(train: DataFrame) -> DataFrame:
+    """Training lines as ``user_id, neighbour_id, neighbour_rating, cnt`` cells."""
+    return rated_value_cells(train).select(
         "user_id",
         F.col("business_id").alias("neighbour_id"),
         F.col("rating").alias("neighbour_rating"),
         "cnt",
     )
+
+
+def candidate_cells(keys: DataFrame, cells: DataFrame, edges: DataFrame) -> DataFrame:
+    """Candidates per request, one row per (neighbour, rating) cell with ``cnt`` lines.
+
+    ``cells`` come from :func:`neighbour_cells`.  Columns: ``user_id,
+    business_id, neighbour_id, neighbour_rating, cnt, sim``.
+    """
+    linked = keys.join(directed_edges(edges).select("business_id", "neighbour_id", "sim"), "business_id")
     return linked.join(cells, ["user_id", "neighbour_id"]).select(
         "user_id", "business_id", "neighbour_id", "neighbour_rating", "cnt", "sim"
     )
@@ -116,22 +124,46 @@ def weighted_estimates(top_cells: DataFrame) -> DataFrame:
     )
 
 
-def score_keys(
-    keys: DataFrame,
-    train: DataFrame,
-    edges: DataFrame,
-    top_k: int = TOP_K,
-) -> DataFrame:
-    """CF prediction and source for each distinct request key."""
-    estimates = weighted_estimates(top_k_cells(candidate_cells(keys, train, edges), top_k))
-    users = user_mean_rating(train).select("user_id", F.col("mean_rating").alias("_user_mean"))
-    items = item_mean_rating(train).select("business_id", F.col("mean_rating").alias("_item_mean"))
-    overall = global_mean_rating(train)
+@dataclass
+class CFSnapshot:
+    """Everything CF scoring reads from the training lines, as tables."""
+
+    cells: DataFrame
+    user_means: DataFrame
+    item_means: DataFrame
+    global_mean: DataFrame
+    edges: DataFrame
+
+    _PARTS = ("cells", "user_means", "item_means", "global_mean", "edges")
+
+    def save(self, path: str) -> None:
+        for part in self._PARTS:
+            getattr(self, part).write.mode("errorifexists").parquet(os.path.join(path, part))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CFSnapshot:
+        return cls(*[spark.read.parquet(os.path.join(path, part)) for part in cls._PARTS])
+
+
+def cf_snapshot(train: DataFrame, edges: DataFrame) -> CFSnapshot:
+    """Cells, user, business and global means of ``train`` with the kept ``edges``."""
+    return CFSnapshot(
+        cells=neighbour_cells(train),
+        user_means=user_mean_rating(train).select("user_id", F.col("mean_rating").alias("_user_mean")),
+        item_means=item_mean_rating(train).select("business_id", F.col("mean_rating").alias("_item_mean")),
+        global_mean=global_mean_rating(train),
+        edges=edges,
+    )
+
+
+def score_keys_with(keys: DataFrame, snapshot: CFSnapshot, top_k: int = TOP_K) -> DataFrame:
+    """CF prediction and source for each distinct request key, from a snapshot."""
+    estimates = weighted_estimates(top_k_cells(candidate_cells(keys, snapshot.cells, snapshot.edges), top_k))
     scored = (
         keys.join(estimates.select("user_id", "business_id", "num", "estimate"), ["user_id", "business_id"], "left")
-        .join(users, "user_id", "left")
-        .join(items, "business_id", "left")
-        .crossJoin(F.broadcast(overall))
+        .join(snapshot.user_means, "user_id", "left")
+        .join(snapshot.item_means, "business_id", "left")
+        .crossJoin(F.broadcast(snapshot.global_mean))
     )
     has_neighbours = F.col("num").isNotNull() & (F.col("num") != 0)
     u, i = F.col("_user_mean"), F.col("_item_mean")
@@ -152,7 +184,17 @@ def score_keys(
     return scored.select("user_id", "business_id", prediction.alias("prediction"), source.alias("source"))
 
 
+def score_keys(keys: DataFrame, train: DataFrame, edges: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """CF prediction and source for each distinct request key."""
+    return score_keys_with(keys, cf_snapshot(train, edges), top_k)
+
+
+def score_requests_with(requests: DataFrame, snapshot: CFSnapshot, top_k: int = TOP_K) -> DataFrame:
+    """One CF score per request line from a snapshot."""
+    scores = score_keys_with(request_keys(requests), snapshot, top_k)
+    return requests.select("user_id", "business_id", "rating").join(scores, ["user_id", "business_id"])
+
+
 def score_requests(requests: DataFrame, train: DataFrame, edges: DataFrame, top_k: int = TOP_K) -> DataFrame:
     """One CF score per request line: ``user_id, business_id, rating, prediction, source``."""
-    scores = score_keys(request_keys(requests), train, edges, top_k)
-    return requests.select("user_id", "business_id", "rating").join(scores, ["user_id", "business_id"])
+    return score_requests_with(requests, cf_snapshot(train, edges), top_k)

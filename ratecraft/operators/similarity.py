@@ -53,37 +53,39 @@ def rated_value_cells(lines: DataFrame) -> DataFrame:
     return lines.groupBy("user_id", "business_id", "rating").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def self_pairs(cells: DataFrame, value_cols: Sequence[str], block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Pair every two cells of one user on different businesses, lower id first.
+def self_pairs(
+    cells: DataFrame, value_cols: Sequence[str], block: int = DEFAULT_BLOCK, group: str = "user_id"
+) -> DataFrame:
+    """Pair every two cells of one ``group`` on different businesses, lower id first.
 
-    Returns ``user_id, business_a, business_b`` plus ``a_<col>`` and
-    ``b_<col>`` for each of ``value_cols``.  Heavy users are spread over a
+    Returns ``<group>, business_a, business_b`` plus ``a_<col>`` and
+    ``b_<col>`` for each of ``value_cols``.  Heavy groups are spread over a
     grid as described in the module notes.
     """
-    degree = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+    degree = cells.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
     grid = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block))).cast("int")
     sized = (
-        cells.join(degree, "user_id")
+        cells.join(degree, group)
         .withColumn("_g", grid)
         .withColumn("_h", F.pmod(F.xxhash64("business_id"), F.col("_g")).cast("int"))
     )
     spread = F.explode(F.sequence(F.lit(0), F.col("_g") - 1))
     left = sized.select(
-        "user_id",
+        group,
         F.col("_h").alias("_x"),
         spread.alias("_y"),
         F.col("business_id").alias("business_a"),
         *[F.col(c).alias(f"a_{c}") for c in value_cols],
     )
     right = sized.select(
-        "user_id",
+        group,
         spread.alias("_x"),
         F.col("_h").alias("_y"),
         F.col("business_id").alias("business_b"),
         *[F.col(c).alias(f"b_{c}") for c in value_cols],
     )
     return (
-        left.join(right, ["user_id", "_x", "_y"])
+        left.join(right, [group, "_x", "_y"])
         .where(F.col("business_a") < F.col("business_b"))
         .drop("_x", "_y")
     )

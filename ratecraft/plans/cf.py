@@ -113,7 +113,7 @@ ITEM_SIMILARITY_EDGES_SQL = f"WITH {RATING_CTES}, {PAIR_CTES} SELECT * FROM edge
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     train = train_lines(spark, data_dir)
     keys = neighbours.request_keys(val_lines(spark, data_dir))
-    return neighbours.candidate_cells(keys, train, _edges(train, MIN_CO_RATINGS, MIN_SIM))
+    return neighbours.candidate_cells(keys, neighbours.neighbour_cells(train), _edges(train, MIN_CO_RATINGS, MIN_SIM))
 
 
 def neighbour_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
