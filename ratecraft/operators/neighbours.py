@@ -109,18 +109,31 @@ def expand_ranks(cells: DataFrame) -> DataFrame:
     )
 
 
-def weighted_estimates(top_cells: DataFrame) -> DataFrame:
-    """``user_id, business_id, n_neighbours, num, estimate`` per request with neighbours."""
-    take = F.col("take").cast("double")
-    return (
-        top_cells.groupBy("user_id", "business_id")
-        .agg(
-            F.sum(F.col("sim") * F.col("neighbour_rating") * take).alias("num"),
-            F.sum(F.abs(F.col("sim")) * take).alias("_den"),
-            F.sum("take").cast("int").alias("n_neighbours"),
-        )
-        .withColumn("estimate", F.col("num") / F.col("_den"))
-        .drop("_den")
+def weighted_estimates(candidates: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """``user_id, business_id, n_neighbours, num, estimate`` per request with candidates.
+
+    One sort-based window pass per request: lines are taken from cells in
+    rank order until ``top_k`` are used, running sums accumulate in that
+    order, and the last cell that contributes carries the totals.  No hash
+    aggregation over (request, cell) keys is needed, and the summation order
+    is fixed by the ranking.
+    """
+    order = _request_order()
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.coalesce(F.sum("cnt").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    taken = candidates.withColumn("_before", before).withColumn(
+        "_take", F.greatest(F.lit(0), F.least(F.col("cnt"), F.lit(top_k) - F.col("_before")))
+    )
+    take = F.col("_take").cast("double")
+    sums = (
+        taken.withColumn("num", F.sum(F.col("sim") * F.col("neighbour_rating") * take).over(running))
+        .withColumn("_den", F.sum(F.abs(F.col("sim")) * take).over(running))
+        .withColumn("n_neighbours", F.sum("_take").over(running).cast("int"))
+        .withColumn("_next_take", F.lead("_take").over(order))
+    )
+    last = sums.where((F.col("_take") > 0) & (F.col("_next_take").isNull() | (F.col("_next_take") == 0)))
+    return last.select(
+        "user_id", "business_id", "n_neighbours", "num", (F.col("num") / F.col("_den")).alias("estimate")
     )
 
 
@@ -158,7 +171,7 @@ def cf_snapshot(train: DataFrame, edges: DataFrame) -> CFSnapshot:
 
 def score_keys_with(keys: DataFrame, snapshot: CFSnapshot, top_k: int = TOP_K) -> DataFrame:
     """CF prediction and source for each distinct request key, from a snapshot."""
-    estimates = weighted_estimates(top_k_cells(candidate_cells(keys, snapshot.cells, snapshot.edges), top_k))
+    estimates = weighted_estimates(candidate_cells(keys, snapshot.cells, snapshot.edges), top_k)
     scored = (
         keys.join(estimates.select("user_id", "business_id", "num", "estimate"), ["user_id", "business_id"], "left")
         .join(snapshot.user_means, "user_id", "left")

@@ -144,7 +144,7 @@ SELECT user_id, business_id, rank, neighbour_id, neighbour_rating, sim FROM top"
 
 def neighbour_weighted_rating(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """Similarity-weighted mean neighbour rating per request with neighbours."""
-    est = neighbours.weighted_estimates(neighbours.top_k_cells(_candidates(spark, data_dir), top_k))
+    est = neighbours.weighted_estimates(_candidates(spark, data_dir), top_k)
     return est.select("user_id", "business_id", "n_neighbours", "estimate")
 
 
