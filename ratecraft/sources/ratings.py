@@ -78,18 +78,28 @@ def with_rating(lines: DataFrame) -> DataFrame:
 
 
 def is_valid() -> Column:
-    """Predicate of a usable rating line, on a frame from :func:`with_rating`."""
-    return F.col("reason").isNull()
+    """Predicate of a usable rating line.
+
+    Written as a plain conjunction (not as "no quarantine reason") so that
+    the null checks reach the Parquet scan as pushed filters.
+    """
+    user, business = F.col("user_id"), F.col("business_id")
+    return (
+        user.isNotNull()
+        & business.isNotNull()
+        & ~((user == "user_id") & (business == "business_id"))
+        & star_rating(F.col("stars")).isNotNull()
+    )
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Valid lines with their integer rating; copies and repeats are kept."""
-    return with_rating(lines).where(is_valid()).drop("reason")
+    return lines.where(is_valid()).withColumn("rating", star_rating(F.col("stars")))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """Invalid lines with the first reason each one fails."""
-    return with_rating(lines).where(~is_valid()).drop("rating")
+    return with_rating(lines).where(F.col("reason").isNotNull()).drop("rating")
 
 
 def valid_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
