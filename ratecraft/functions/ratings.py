@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The first non-blank character of the star text, when it is a digit 1 to 5.
-_LEADING_STAR = r"^\s*([1-5])"
+# White space trimmed before the first star character: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+_BLANKS = " \t\n\u000b\f\r"
+_DIGITS = ("1", "2", "3", "4", "5")
 
 # Quarantine reasons, in the order they are tested.
 HEADER = "header"
@@ -20,8 +22,8 @@ def star_rating(stars: Column) -> Column:
     Only the first non-blank character counts: ``4.0``, ``4.5`` and
     ``4 stars`` give 4; ``0``, ``five``, ``n/a``, empty and null give null.
     """
-    digit = F.regexp_extract(stars, _LEADING_STAR, 1)
-    return F.when(digit != "", digit.cast("int"))
+    first = F.substring(F.ltrim(stars, F.lit(_BLANKS)), 1, 1)
+    return F.when(first.isin(*_DIGITS), first.cast("int"))
 
 
 def quarantine_reason(user_id: Column, business_id: Column, stars: Column) -> Column:

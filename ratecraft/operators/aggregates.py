@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.operators.similarity import line_weight
+
 
 def mean_rating_by(lines: DataFrame, key: str) -> DataFrame:
     """``key, n_ratings, mean_rating`` over every line, copies counting."""
+    w = line_weight(lines)
     return lines.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+        F.sum(w).alias("n_ratings"),
+        (F.sum(F.col("rating").cast("long") * w) / F.sum(w)).alias("mean_rating"),
     )
 
 
@@ -24,7 +27,8 @@ def user_mean_rating(lines: DataFrame) -> DataFrame:
 
 def global_mean_rating(lines: DataFrame) -> DataFrame:
     """One row: ``global_mean`` over every line (null when there is none)."""
-    return lines.agg(F.avg(F.col("rating").cast("double")).alias("global_mean"))
+    w = line_weight(lines)
+    return lines.agg((F.sum(F.col("rating").cast("long") * w) / F.sum(w)).alias("global_mean"))
 
 
 def user_rating_history(lines: DataFrame) -> DataFrame:
@@ -33,6 +37,8 @@ def user_rating_history(lines: DataFrame) -> DataFrame:
     The list form is the output format of this report; scoring works on the
     long table and never gathers a user's lines into one row.
     """
+    if "cnt" in lines.columns:
+        lines = lines.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("cnt").cast("int")))).drop("cnt")
     return lines.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sort_array(F.collect_list(F.struct("business_id", "rating"))).alias("history"),

@@ -61,13 +61,37 @@ def neighbour_cells(train: DataFrame) -> DataFrame:
 def candidate_cells(keys: DataFrame, cells: DataFrame, edges: DataFrame) -> DataFrame:
     """Candidates per request, one row per (neighbour, rating) cell with ``cnt`` lines.
 
-    ``cells`` come from :func:`neighbour_cells`.  Columns: ``user_id,
-    business_id, neighbour_id, neighbour_rating, cnt, sim``.
+    ``cells`` come from :func:`neighbour_cells`.  Each request takes the
+    cheaper of two exact routes, chosen from two small per-key counts:
+
+    * *by business*: the edges of the requested business, then a key lookup
+      of the user's cell on each neighbour; work is the business's degree;
+    * *by user*: the user's cells, then a key lookup of the edge between the
+      requested business and each of them; work is the user's history.
+
+    A hot business and a heavy user are then each reached from their cheap
+    side, and no request costs more than the smaller of the two.
+    Columns: ``user_id, business_id, neighbour_id, neighbour_rating, cnt, sim``.
     """
-    linked = keys.join(directed_edges(edges).select("business_id", "neighbour_id", "sim"), "business_id")
-    return linked.join(cells, ["user_id", "neighbour_id"]).select(
-        "user_id", "business_id", "neighbour_id", "neighbour_rating", "cnt", "sim"
+    directed = directed_edges(edges).select("business_id", "neighbour_id", "sim")
+    degree = directed.groupBy("business_id").agg(F.count(F.lit(1)).alias("_degree"))
+    history = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_history"))
+    sized = keys.join(degree, "business_id").join(history, "user_id")
+    by_business = sized.where(F.col("_degree") <= F.col("_history")).select("user_id", "business_id")
+    by_user = sized.where(F.col("_degree") > F.col("_history")).select("user_id", "business_id")
+
+    from_business = by_business.join(directed, "business_id").join(cells, ["user_id", "neighbour_id"])
+
+    pair = edges.select("business_a", "business_b", "sim")
+    from_user = (
+        by_user.join(cells, "user_id")
+        .where(F.col("neighbour_id") != F.col("business_id"))
+        .withColumn("business_a", F.least("business_id", "neighbour_id"))
+        .withColumn("business_b", F.greatest("business_id", "neighbour_id"))
+        .join(pair, ["business_a", "business_b"])
     )
+    columns = ["user_id", "business_id", "neighbour_id", "neighbour_rating", "cnt", "sim"]
+    return from_business.select(*columns).unionByName(from_user.select(*columns))
 
 
 def _request_order() -> Window:

@@ -26,10 +26,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import pearson_from_sums
+from ratecraft.session import run_dir
 
 # Reference thresholds of the similarity graph.
 MIN_CO_RATINGS = 40
@@ -38,19 +39,53 @@ MIN_SIM = 0.1
 DEFAULT_BLOCK = 2048
 
 
+def line_weight(lines: DataFrame) -> Column:
+    """How many lines a row stands for: its ``cnt`` column, else 1.
+
+    Operators accept raw lines or lines already collapsed to cells with a
+    copy count, so a job can collapse its input once and reuse it.
+    """
+    return F.col("cnt").cast("long") if "cnt" in lines.columns else F.lit(1).cast("long")
+
+
 def rating_cells(lines: DataFrame) -> DataFrame:
     """One row per (user, business): line count ``cnt``, rating sum ``s``, square sum ``q``."""
     r = F.col("rating").cast("long")
+    w = line_weight(lines)
     return lines.groupBy("user_id", "business_id").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sum(r).alias("s"),
-        F.sum(r * r).alias("q"),
+        F.sum(w).alias("cnt"),
+        F.sum(r * w).alias("s"),
+        F.sum(r * r * w).alias("q"),
     )
 
 
 def rated_value_cells(lines: DataFrame) -> DataFrame:
     """One row per (user, business, rating) with its number of lines ``cnt``."""
-    return lines.groupBy("user_id", "business_id", "rating").agg(F.count(F.lit(1)).alias("cnt"))
+    if "cnt" in lines.columns and _is_cells(lines):
+        return lines.select("user_id", "business_id", "rating", "cnt")
+    return lines.groupBy("user_id", "business_id", "rating").agg(F.sum(line_weight(lines)).alias("cnt"))
+
+
+_CELL_COLUMNS = ("user_id", "business_id", "rating", "cnt")
+
+
+def _is_cells(lines: DataFrame) -> bool:
+    return tuple(lines.columns) == _CELL_COLUMNS
+
+
+def training_cells(lines: DataFrame, path: str | None = None) -> DataFrame:
+    """Collapse lines to (user, business, rating) cells, written once as a table.
+
+    The cells go to ``path`` (default: a new folder under the session's shared
+    work folder), so the many aggregates and joins of a similarity job read a
+    compact columnar table with real statistics instead of re-reading and
+    re-validating the raw export, and lineage is cut there.
+    """
+    spark = lines.sparkSession
+    path = path or run_dir(spark, "training_cells")
+    cells = lines.groupBy("user_id", "business_id", "rating").agg(F.sum(line_weight(lines)).alias("cnt"))
+    cells.select(*_CELL_COLUMNS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def self_pairs(

@@ -23,6 +23,11 @@ def _edges(train: DataFrame, min_co_ratings: int, min_sim: float) -> DataFrame:
     return similarity.similarity_edges(train, min_co_ratings, min_sim)
 
 
+def training_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid training lines collapsed once to (user, business, rating) cells."""
+    return similarity.training_cells(train_lines(spark, data_dir))
+
+
 def cf_scores(
     spark: SparkSession,
     data_dir: str,
@@ -31,7 +36,7 @@ def cf_scores(
     top_k: int = TOP_K,
 ) -> DataFrame:
     """CF prediction for every valid validation line, copies included."""
-    train = train_lines(spark, data_dir)
+    train = training_cells(spark, data_dir)
     edges = _edges(train, min_co_ratings, min_sim)
     return neighbours.score_requests(val_lines(spark, data_dir), train, edges, top_k)
 
@@ -75,7 +80,7 @@ FROM train GROUP BY user_id"""
 
 def co_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of one user's training lines on two businesses, lower id first."""
-    return similarity.co_rating_pairs(train_lines(spark, data_dir))
+    return similarity.co_rating_pairs(training_cells(spark, data_dir))
 
 
 CO_RATING_PAIRS_SQL = f"WITH {RATING_CTES}, {PAIR_CTES} SELECT * FROM pairs"
@@ -83,7 +88,7 @@ CO_RATING_PAIRS_SQL = f"WITH {RATING_CTES}, {PAIR_CTES} SELECT * FROM pairs"
 
 def co_rating_support(spark: SparkSession, data_dir: str, min_co_ratings: int = MIN_CO_RATINGS) -> DataFrame:
     """Co-rating count and distinct raters per pair with enough support."""
-    stats = similarity.pair_statistics(train_lines(spark, data_dir), min_co_ratings)
+    stats = similarity.pair_statistics(training_cells(spark, data_dir), min_co_ratings)
     return stats.select("business_a", "business_b", "n_co", "n_raters")
 
 
@@ -93,7 +98,7 @@ SELECT business_a, business_b, n_co, n_raters FROM stats WHERE n_co >= 40"""
 
 def item_pair_pearson(spark: SparkSession, data_dir: str, min_co_ratings: int = MIN_CO_RATINGS) -> DataFrame:
     """Pearson similarity of every pair with at least ``min_co_ratings`` co-ratings."""
-    return similarity.item_pair_pearson(train_lines(spark, data_dir), min_co_ratings)
+    return similarity.item_pair_pearson(training_cells(spark, data_dir), min_co_ratings)
 
 
 ITEM_PAIR_PEARSON_SQL = f"""WITH {RATING_CTES}, {PAIR_CTES}
@@ -104,14 +109,14 @@ def item_similarity_edges(
     spark: SparkSession, data_dir: str, min_co_ratings: int = MIN_CO_RATINGS, min_sim: float = MIN_SIM
 ) -> DataFrame:
     """The kept similarity graph."""
-    return _edges(train_lines(spark, data_dir), min_co_ratings, min_sim)
+    return _edges(training_cells(spark, data_dir), min_co_ratings, min_sim)
 
 
 ITEM_SIMILARITY_EDGES_SQL = f"WITH {RATING_CTES}, {PAIR_CTES} SELECT * FROM edges"
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = train_lines(spark, data_dir)
+    train = training_cells(spark, data_dir)
     keys = neighbours.request_keys(val_lines(spark, data_dir))
     return neighbours.candidate_cells(keys, neighbours.neighbour_cells(train), _edges(train, MIN_CO_RATINGS, MIN_SIM))
 
