@@ -16,11 +16,17 @@ from ratecraft.operators import aggregates, neighbours, similarity
 from ratecraft.operators.neighbours import TOP_K
 from ratecraft.operators.similarity import MIN_CO_RATINGS, MIN_SIM
 from ratecraft.plans.sql_common import CF_CTES, PAIR_CTES, RATING_CTES
+from ratecraft.session import written
 from ratecraft.sources.ratings import train_lines, val_lines
 
 
 def _edges(train: DataFrame, min_co_ratings: int, min_sim: float) -> DataFrame:
-    return similarity.similarity_edges(train, min_co_ratings, min_sim)
+    return kept_edges(train, min_co_ratings, min_sim)
+
+
+def kept_edges(train: DataFrame, min_co_ratings: int = MIN_CO_RATINGS, min_sim: float = MIN_SIM) -> DataFrame:
+    """The kept similarity graph, written once so that scoring reads it as a table."""
+    return written(similarity.similarity_edges(train, min_co_ratings, min_sim), "similarity_edges")
 
 
 def training_cells(spark: SparkSession, data_dir: str) -> DataFrame:

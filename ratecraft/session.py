@@ -56,3 +56,16 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder for one run of job ``name``."""
     return os.path.join(work_dir(spark), "ratecraft", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df, name: str, path: str | None = None):
+    """Write ``df`` once to ``path`` (default: a new run folder) and read it back.
+
+    For an intermediate result that a job reads several times, such as the
+    kept similarity graph: later reads scan a compact table instead of
+    recomputing it, and lineage is cut there.
+    """
+    spark = df.sparkSession
+    path = path or run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
