@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.metrics import pearson_from_sums
 from ratecraft.session import run_dir
 
-# Reference thresholds of the similarity graph.
+# Default thresholds of the similarity graph: co-ratings a pair needs, and the similarity an edge must exceed.
 MIN_CO_RATINGS = 40
 MIN_SIM = 0.1
 # Largest number of one user's cells on one side of a grid cell.

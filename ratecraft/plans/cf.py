@@ -1,7 +1,7 @@
 """Collaborative-filtering jobs over the training and validation exports.
 
 All similarities and means use valid training lines only; validation lines
-are the requests.  Parameters default to the reference thresholds: pairs
+are the requests.  Parameters default to the standard thresholds: pairs
 need 40 co-ratings, kept edges need a similarity above 0.1, and a request
 uses its 10 best neighbours.
 """
