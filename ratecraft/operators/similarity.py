@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import pearson_from_sums
-from ratecraft.session import run_dir
+from ratecraft.session import run_dir, written
 
 # Default thresholds of the similarity graph: co-ratings a pair needs, and the similarity an edge must exceed.
 MIN_CO_RATINGS = 40
@@ -89,13 +89,19 @@ def training_cells(lines: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def self_pairs(
-    cells: DataFrame, value_cols: Sequence[str], block: int = DEFAULT_BLOCK, group: str = "user_id"
+    cells: DataFrame,
+    value_cols: Sequence[str],
+    block: int = DEFAULT_BLOCK,
+    group: str = "user_id",
+    materialize: bool = True,
 ) -> DataFrame:
     """Pair every two cells of one ``group`` on different businesses, lower id first.
 
     Returns ``<group>, business_a, business_b`` plus ``a_<col>`` and
     ``b_<col>`` for each of ``value_cols``.  Heavy groups are spread over a
-    grid as described in the module notes.
+    grid as described in the module notes.  With ``materialize`` the cells,
+    with their grid size and grid position, are written once and both sides
+    of the self-join read that table, instead of each side recomputing them.
     """
     degree = cells.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
     grid = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block))).cast("int")
@@ -104,6 +110,8 @@ def self_pairs(
         .withColumn("_g", grid)
         .withColumn("_h", F.pmod(F.xxhash64("business_id"), F.col("_g")).cast("int"))
     )
+    if materialize:
+        sized = written(sized.select(group, "business_id", *value_cols, "_g", "_h"), "pair_cells")
     spread = F.explode(F.sequence(F.lit(0), F.col("_g") - 1))
     left = sized.select(
         group,
