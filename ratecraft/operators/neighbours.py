@@ -11,11 +11,11 @@ Scale notes
 -----------
 * Requests are scored once per distinct (user, business) and joined back,
   so repeated request lines do not multiply work.
-* Candidates are found from the request's business side: request x edges of
-  its business, then an equi-join on (user, neighbour) with the user's
-  cells.  The intermediate size is bounded by the graph degree, not by the
-  user's history, so a user holding a large share of all lines costs a
-  linear, not quadratic, amount of work.
+* Each request finds its candidates from the cheaper side: the edges of its
+  business (work = degree) or the user's cells (work = history), chosen per
+  request from two small counts, then a key lookup on the other side.  A
+  user or a business holding a large share of all lines therefore never
+  multiplies with the other's size.
 * Training lines enter as (user, business, rating) cells with a copy count;
   top-k takes copies from a cell until ``k`` lines are used, which is the
   same as ranking the copies one by one.
