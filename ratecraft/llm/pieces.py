@@ -24,7 +24,7 @@ from ratecraft.llm.common import hex_digest, read_table, tokenizer_file, whole_t
 
 SPACE = "▁"  # stands for a space inside pieces
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 400_000
 LONGEST_REMEMBERED = 64
 
 

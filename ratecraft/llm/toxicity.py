@@ -27,7 +27,7 @@ PART_LENGTHS = (4, 5)
 DISCOUNT = 0.75
 BACKOFF = 5.0
 LEAST_RATIO = 2.5
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 FOLDS = 5  # one of them fits the probability, the others the counts
 
 
