@@ -16,11 +16,13 @@ its neighbours, and its checkpoints are decoded side by side through one table.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,22 +34,45 @@ from ratecraft.session import run_dir
 LONGEST_CODE = 16
 CHECKPOINT_TOKENS = 512
 TOKENS_AT_ONCE = 1 << 20
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 700_000
 LONGEST_REMEMBERED = 64
 WORDS_WITH_SPACE = re.compile(r"\s*\S+|\s+")
 INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
 
 
+#: How byte-level vocabularies cut a text before merging.
+PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The printable character that stands for each byte in such vocabularies: itself, or the next one from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_MARKS = {b: b for b in PRINTABLE} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
+class PieceCache(dict):
+    """Maps a piece to its ids, as little-endian 32-bit bytes, by the merges of a tokenizer's model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_MARKS))
+        found = struct.pack(f"<{len(tokens)}I", *(token.id for token in tokens))
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 class WordCache(dict):
     """Maps a word to the ids of ``prefix + word``, as little-endian 32-bit bytes."""
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
+    def __init__(self, pieces: PieceCache, prefix: str):
         super().__init__()
-        self.tokenizer, self.prefix = tokenizer, prefix
+        self.pieces, self.prefix = pieces, prefix
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(self.prefix + word, add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
+        found = b"".join(map(self.pieces.__getitem__, PIECES.findall(self.prefix + word)))
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -66,7 +91,8 @@ class WordTokenizer:
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True  # their names inside a text are plain text
-        self.first, self.spaced = WordCache(self.tokenizer, ""), WordCache(self.tokenizer, " ")
+        pieces = PieceCache(self.tokenizer)
+        self.first, self.spaced = WordCache(pieces, ""), WordCache(pieces, " ")
 
     def _library_ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
