@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds, byte by byte.
 
 Texts are parsed into phrases at triggers: the phrase of a 50-byte string is
-named by the least rolling hash of the 16-byte strings inside it, so equal
+named by the least rolling hash of the 8-byte strings inside it, so equal
 strings always fall into phrases of the same name, wherever they stand.
 Neighbouring phrases overlap by 49 bytes, and every 50-byte string starts in
 exactly one.  Phrases that a batch of documents repeats are settled on the
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm.common import read_table
 
-TRIGGER_BYTES = 16
+TRIGGER_BYTES = 8
 BYTES_AT_ONCE = 4 << 20
 BUCKET_BYTES = 2 << 20
 TAG_BITS = 40  # a place is the byte offset below these bits, and a tag of the text above them
@@ -75,7 +75,7 @@ def text_tag(text: bytes) -> int:
 
 
 def _packed(*columns: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 3)
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 6)
 
 
 def parse_texts(ids: np.ndarray, texts: list[bytes], size: int, buckets: int) -> Iterator[tuple[int, bool, int, bytes]]:
