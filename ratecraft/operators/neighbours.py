@@ -145,7 +145,9 @@ def weighted_estimates(candidates: DataFrame, top_k: int = TOP_K) -> DataFrame:
     order = _request_order()
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.coalesce(F.sum("cnt").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    taken = candidates.withColumn("_before", before).withColumn(
+    # Cells hold a line at least, so no cell after the first top_k is used; the filter cuts groups before the shuffle.
+    head = candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= top_k)
+    taken = head.withColumn("_before", before).withColumn(
         "_take", F.greatest(F.lit(0), F.least(F.col("cnt"), F.lit(top_k) - F.col("_before")))
     )
     take = F.col("_take").cast("double")

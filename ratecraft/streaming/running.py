@@ -1,8 +1,10 @@
 """Running per-key summaries kept current as training lines stream in.
 
-State lives in Spark's state store (one running count and sum per key, or
-per key and day); each micro-batch emits only the keys it changed into a
-changelog (see :mod:`ratecraft.streaming.common`).
+Means keep one running count and sum per key in Spark's state store; each
+micro-batch emits only the keys it changed into a changelog (see
+:mod:`ratecraft.streaming.common`).  Daily counts need no state: every batch
+writes its own counts and sums, which add up to the table however late a line
+arrives.
 """
 
 from __future__ import annotations
@@ -18,12 +20,9 @@ from ratecraft.plans.cf import ITEM_MEAN_RATING_SQL, USER_MEAN_RATING_SQL
 from ratecraft.plans.sql_common import RATING_CTES
 from ratecraft.session import run_dir
 from ratecraft.sources.ratings import TRAIN, valid_lines
-from ratecraft.streaming.common import changelog_sink, latest_per_key, run_to_end
+from ratecraft.streaming.common import batch_sink, changelog_sink, latest_per_key, run_to_end, write_batch
 from ratecraft.streaming.ingest import rating_stream
 
-# Event-time lateness accepted by the daily counts: a little over a year.
-DAILY_LATENESS = "400 days"
-
 _MEANS_SCHEMA = {
     key: T.StructType(
         [
@@ -40,7 +39,7 @@ _DAILY_SCHEMA = T.StructType(
         T.StructField("business_id", T.StringType()),
         T.StructField("day", T.DateType()),
         T.StructField("n", T.LongType()),
-        T.StructField("mean_rating", T.DoubleType()),
+        T.StructField("stars", T.LongType()),
     ]
 )
 
@@ -73,14 +72,16 @@ def stream_user_means(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_daily_business_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lines and mean rating per business and UTC review day, late lines included."""
     output_dir = output_dir or run_dir(spark, "daily_business_counts")
-    lines = _train_stream(spark, data_dir).where(F.col("date").isNotNull()).withWatermark("date", DAILY_LATENESS)
-    agg = lines.groupBy("business_id", F.window("date", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), (F.sum("rating") / F.count(F.lit(1))).alias("mean_rating")
-    )
-    shaped = agg.select("business_id", utc_day(F.col("w.start")).alias("day"), "n", "mean_rating")
-    root = os.path.join(output_dir, "changelog")
-    run_to_end(changelog_sink(shaped, root, os.path.join(output_dir, "_checkpoint")))
-    return latest_per_key(spark, root, ["business_id", "day"], _DAILY_SCHEMA)
+    root = os.path.join(output_dir, "batch_counts")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("business_id", utc_day(F.col("date")).alias("day"))
+        write_batch(days.agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("long").alias("stars")), root, batch_id)
+
+    lines = _train_stream(spark, data_dir).where(F.col("date").isNotNull())
+    run_to_end(batch_sink(lines, os.path.join(output_dir, "_checkpoint"), count))
+    totals = spark.read.schema(_DAILY_SCHEMA).parquet(root).groupBy("business_id", "day")
+    return totals.agg(F.sum("n").alias("n"), (F.sum("stars") / F.sum("n")).alias("mean_rating"))
 
 
 # Reference results: each stream ends where its batch summary is.

@@ -69,7 +69,9 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     land(folder, landing, "val_ratings", 1)
     out = os.path.join(scratch, "out")
     first = ingest.stream_ratings_ingest(spark, landing, out).count()
-    land(folder, landing, "train_ratings", 3, 2, 3)
+    # The next file was last changed long before those already read.
+    for path in land(folder, landing, "train_ratings", 3, 2, 3):
+        os.utime(path, (1_500_000_000, 1_500_000_000))
     again = ingest.stream_ratings_ingest(spark, landing, out)
     assert again.count() > first
     assert_same(again, ratings.load_ratings(spark, landing, os.path.join(scratch, "batch")).toPandas())
@@ -83,14 +85,10 @@ def test_running_means_equal_batch(spark, landed, scratch):
 
 
 def test_daily_counts_keep_late_lines(spark, scratch):
-    """Lines dated up to a year before already-seen lines still count.
-
-    Uses an export kept in arrival order (the irregular copy is shuffled far
-    beyond the one-year lateness the daily counts accept).
-    """
+    """Lines count however long before already-seen lines they are dated."""
     from tests.compare import duckdb_frame
 
-    folder = data_dir("sf0.01")
+    folder = data_dir(SOURCE)
     landing = os.path.join(scratch, "landing")
     land(folder, landing, "train_ratings", 5)
     got = running.stream_daily_business_counts(spark, landing, os.path.join(scratch, "d"))
@@ -121,3 +119,12 @@ def test_streamed_support_equals_batch(spark, landed, scratch):
 def test_streamed_cf_scores_equal_batch(spark, landed, scratch):
     got = scoring.stream_cf_scoring(spark, landed, os.path.join(scratch, "c"))
     assert_same(got, cf.item_cf_validation_scores(spark, landed).toPandas())
+
+
+def test_scoring_survives_a_stop_while_the_snapshot_is_written(spark, landed, scratch):
+    out = os.path.join(scratch, "c")
+    # What a stopped run leaves: a part of a snapshot that no table names.
+    spark.range(3).write.parquet(os.path.join(out, "snapshot-stopped", "cells"))
+    first = scoring.stream_cf_scoring(spark, landed, out).count()
+    assert first and scoring.stream_cf_scoring(spark, landed, out).count() == first
+    assert spark.read.parquet(os.path.join(out, "snapshots")).count() == 1
