@@ -74,8 +74,17 @@ def text_tag(text: bytes) -> int:
     return zlib.crc32(text) & 0x7FFFFF
 
 
-def _packed(*columns: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 6)
+def _packed(owners: np.ndarray, places: np.ndarray, third: np.ndarray, data: bytes = b"") -> bytes:
+    """Three long columns and bytes, compressed; equal bytes of a column lie together, owners as steps."""
+    columns = np.stack([np.diff(owners, prepend=0), places, third])
+    return zstandard.compress(columns.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes() + data, 6)
+
+
+def _unpacked(blob: bytes, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    raw = np.frombuffer(zstandard.decompress(blob), dtype=np.uint8)
+    columns = raw[: 24 * count].reshape(3, 8, count).transpose(0, 2, 1)
+    steps, places, third = np.ascontiguousarray(columns).view(np.int64).reshape(3, count)
+    return np.cumsum(steps), places, third, raw[24 * count :]
 
 
 def parse_texts(ids: np.ndarray, texts: list[bytes], size: int, buckets: int) -> Iterator[tuple[int, bool, int, bytes]]:
@@ -120,15 +129,12 @@ def parse_texts(ids: np.ndarray, texts: list[bytes], size: int, buckets: int) ->
         rows = left[low:high]
         sizes = counts[rows] + size - 1
         phrases = _gathered(data, starts[rows], sizes)
-        yield int(bucket[low]), False, len(rows), _packed(owners[rows], places[rows], sizes, phrases)
+        yield int(bucket[low]), False, len(rows), _packed(owners[rows], places[rows], sizes, phrases.tobytes())
 
 
 def repeated_stretches(packed: list[tuple[int, bytes]], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches (doc_id, place, end) of the phrases of one bucket that start in a smaller doc_id too."""
-    parts = []
-    for count, blob in packed:
-        raw = zstandard.decompress(blob)
-        parts.append((*np.frombuffer(raw, dtype=np.int64, count=3 * count).reshape(3, count), np.frombuffer(raw, dtype=np.uint8, offset=24 * count)))
+    parts = [_unpacked(blob, count) for count, blob in packed]
     owners, places, lengths, data = (np.concatenate(column) for column in zip(*parts))
     counts = lengths - size + 1
     starts = np.cumsum(lengths) - lengths
@@ -179,7 +185,7 @@ def repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["settled"]:
-                    yield rows(*np.frombuffer(zstandard.decompress(row["packed"]), dtype=np.int64).reshape(3, -1))
+                    yield rows(*_unpacked(row["packed"], row["n"])[:3])
                     continue
                 if row["bucket"] != current and held:
                     yield rows(*repeated_stretches(held, size))
@@ -194,11 +200,11 @@ def repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     return phrases.mapInArrow(compare, "doc_id long, start long, stop long")
 
 
-REMOVAL = "kept binary, n_removed long, n_spans long"
+REMOVAL = "kept binary, n_bytes long, n_removed long, n_spans long"
 
 
 def without_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
-    """(doc_id, text as bytes, kept, n_removed, n_spans) of every row of ``documents``.
+    """(doc_id, kept, n_bytes, n_removed, n_spans) of every row of ``documents``.
 
     ``kept`` is the text without each byte that lies in a ``size``-byte string
     which also starts in a document with a smaller doc_id, judged on the texts
@@ -206,10 +212,15 @@ def without_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     count as earlier to each other; a row with a null doc_id stays whole.
     """
 
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress((text or "").encode(), 6) for text in texts.to_pylist()], pa.binary())
+
     @F.arrow_udf(REMOVAL)
     def remove(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         rows = []
-        for text, begin, end in zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist()):
+        for packed, begin, end in zip(texts.to_pylist(), starts.to_pylist(), stops.to_pylist()):
+            text = zstandard.decompress(packed)
             kept, done, removed, spans = [], 0, 0, 0
             if begin:
                 tag = text_tag(text) << TAG_BITS
@@ -221,18 +232,18 @@ def without_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
                         done = a
                     removed += max(b - done, 0)
                     done = max(done, b)
-            rows.append({"kept": b"".join([*kept, text[done:]]), "n_removed": removed, "n_spans": spans})
-        return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+            rows.append({"kept": b"".join([*kept, text[done:]]), "n_bytes": len(text), "n_removed": removed, "n_spans": spans})
+        counts = [(name, pa.int64()) for name in ("n_bytes", "n_removed", "n_spans")]
+        return pa.array(rows, pa.struct([("kept", pa.binary()), *counts]))
 
     stretches = repeated_passages(documents, size).groupBy("doc_id")
     stretches = stretches.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = documents.select("doc_id", pack("text").alias("packed"))
     joined = texts.join(stretches, "doc_id", "left")
-    return joined.select("doc_id", "text", remove("text", "starts", "stops").alias("r")).select("doc_id", "text", "r.*")
+    return joined.select("doc_id", remove("packed", "starts", "stops").alias("r")).select("doc_id", "r.*")
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document when passages of 50 bytes from earlier documents go."""
     found = without_repeats(read_table(spark, data_dir, "documents"))
-    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    return found.select("doc_id", n_bytes, "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
