@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratecraft.llm.common import read_table, tokenizer_file, whole_texts
-from ratecraft.session import run_dir
+from ratecraft.session import run_dir, written
 
 LONGEST_CODE = 16
 CHECKPOINT_TOKENS = 512
@@ -91,6 +91,8 @@ class WordTokenizer:
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True  # their names inside a text are plain text
+        #: The narrowest integers that hold every id.
+        self.stored = ">u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else ">u4"
         pieces = PieceCache(self.tokenizer)
         self.first, self.spaced = WordCache(pieces, ""), WordCache(pieces, " ")
 
@@ -222,32 +224,46 @@ class Decoder:
         return np.split(ids, np.cumsum(counts)[:-1])
 
 
-def token_counts(documents: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
-    """(id, count) over all texts with their end ids; every task sends one row per id at most."""
+def token_ids(documents: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame:
+    """(doc_id, ids) of every text, ``end_id`` last; ids lie as big-endian integers, so their bytes sort as they do."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, end = word_tokenizer(vocabulary), np.array([end_id], dtype="<u4")
+        for batch in batches:
+            ids = [np.append(found, end).astype(tokenizer.stored).tobytes() for found in tokenizer.encode(whole_texts(batch.column(1)))]
+            yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())})
+
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+
+
+def token_counts(ids: DataFrame, stored: str) -> DataFrame:
+    """(id, count) over the ``ids`` of all rows; every task sends one row per id at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(end_id + 1, dtype=np.int64)
+        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            ids = word_tokenizer(vocabulary).encode(whole_texts(batch.column(0)))
-            total = np.pad(total, (0, max(0, 1 + max((int(x.max()) for x in ids if len(x)), default=0) - len(total))))
-            for found in ids:
-                total += np.bincount(found, minlength=len(total))
-            total[end_id] += len(ids)
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=stored), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": used.astype(np.int32), "count": total[used]})
 
-    return documents.select("text").mapInArrow(count, "id int, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    return ids.select("ids").mapInArrow(count, "id int, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def write_token_archive(documents: DataFrame, vocabulary: bytes, end_id: int, path: str) -> None:
     """Encodes every text of ``documents`` (doc_id, text), adds ``end_id``, and writes an archive.
 
     A null text counts as empty.  Rows that share a doc_id follow each other,
-    ordered by text; null doc_ids come first.  Further columns are ignored;
+    ordered by their ids; null doc_ids come first.  Further columns are ignored;
     no rows give an archive without blocks.  ``path`` must not exist.
+
+    Texts are tokenised once: their ids are written as a table, which is
+    counted and then coded.
     """
-    spark = documents.sparkSession
-    counted = token_counts(documents, vocabulary, end_id).toPandas()  # one row per vocabulary entry at most
+    spark, stored = documents.sparkSession, word_tokenizer(vocabulary).stored
+    tokenised = written(token_ids(documents, vocabulary, end_id), "token-ids")
+    counted = token_counts(tokenised, stored).toPandas()  # one row per vocabulary entry at most
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, dtype=np.int64)
     counts[counted["id"]] = counted["count"]
     lengths = code_lengths(counts)
@@ -257,9 +273,8 @@ def write_token_archive(documents: DataFrame, vocabulary: bytes, end_id: int, pa
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = TaskContext.get().partitionId(), 0
-        end = np.array([end_id], dtype="<u4")
         for batch in batches:
-            ids = [np.append(x, end) for x in word_tokenizer(vocabulary).encode(whole_texts(batch.column(1)))]
+            ids = [np.frombuffer(found, dtype=stored).astype(np.int64) for found in batch.column(1).to_pylist()]
             packed = [pack_bits(x, codes, lengths) for x in ids]
             sizes = np.array([len(x) for x in ids], dtype=np.int64)
             offsets = offset + np.cumsum(sizes) - sizes
@@ -275,7 +290,7 @@ def write_token_archive(documents: DataFrame, vocabulary: bytes, end_id: int, pa
                 }
             )
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = tokenised.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     schema = "doc_id long, shard int, offset long, n_tokens long, bits binary, checkpoints array<long>"
     ordered.mapInArrow(encode, schema).write.parquet(f"{path}/blocks")
 
@@ -308,7 +323,7 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
     ids = decode("bits", "n_tokens", "checkpoints").alias("ids")
-    return blocks.join(shards, "shard").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), ids)
+    return blocks.join(F.broadcast(shards), "shard").select("doc_id", (F.col("before") + F.col("offset")).alias("start"), ids)
 
 
 @lru_cache(maxsize=2)

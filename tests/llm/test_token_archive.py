@@ -71,7 +71,8 @@ def test_archive_keeps_order_nulls_and_repeats(spark, scratch):
     found = read_token_archive(spark, f"{scratch}/a").orderBy("start").collect()
     assert [r.doc_id for r in found] == [None, 3, 4, 5, 5]
     library, start = Tokenizer.from_str(vocabulary.decode()), 0
-    for row, text in zip(found, ["", "", "long " * 3000, "again five", "five words are in here"]):
+    repeats = sorted(["again five", "five words are in here"], key=lambda text: library.encode(text).ids)
+    for row, text in zip(found, ["", "", "long " * 3000, *repeats]):
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert ids == [*library.encode(text, add_special_tokens=False).ids, 2] and row.start == start
         start += len(ids)
