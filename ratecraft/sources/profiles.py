@@ -85,20 +85,23 @@ def parse_attributes(attributes: Column) -> Column:
     ).otherwise(parsed)
 
 
-def one_row_per_id(lines: DataFrame, key: str, check: bool = True) -> DataFrame:
+def one_row_per_id(lines: DataFrame, key: str, check: bool = True, count_as: str | None = None) -> DataFrame:
     """Collapse copies to one row per ``key``; fail if an id has two different rows.
 
+    ``count_as`` names a further column for the number of lines of each id.
+
     One aggregation: the least and greatest full row per id are equal
     exactly when every line of that id is a copy of the others.
     """
     others = [c for c in lines.columns if c != key]
     row = F.struct(*others)
-    grouped = lines.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    grouped = lines.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("_lines"))
     if check:
         same = F.col("_lo").eqNullSafe(F.col("_hi"))
         message = F.concat(F.lit(f"{key} carries two different rows: "), F.col(key))
         grouped = grouped.where(F.when(same, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
-    return grouped.select(key, *[F.col(f"_lo.{c}").alias(c) for c in others])
+    counted = [F.col("_lines").alias(count_as)] if count_as else []
+    return grouped.select(key, *[F.col(f"_lo.{c}").alias(c) for c in others], *counted)
 
 
 def business_profiles(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:

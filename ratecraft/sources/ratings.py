@@ -61,6 +61,18 @@ def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumn("date", F.lit(None).cast(T.TimestampType()))
 
 
+def read_dated_rating_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``user_id,business_id,stars,date`` text whose files start with a header line.
+
+    Quotes inside a quoted field are doubled.  An empty field is null and a
+    quoted empty one is the empty text; a missing or unreadable date is null.
+    A line break always ends a line, so large files stay splittable.
+    """
+    reader = spark.read.schema(RATING_EXPORT_SCHEMA).option("header", "true").option("mode", "PERMISSIVE")
+    # The reader turns any text equal to nullValue into null, so it must differ from the empty text.
+    return reader.option("escape", '"').option("nullValue", "\0").csv(path)
+
+
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of both exports with their ``split``; nothing dropped."""
     train = read_rating_export(spark, table_path(data_dir, TRAIN_RATINGS))
