@@ -32,7 +32,9 @@ _USER_COLUMNS = (
 def load_business_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One typed row per business with attributes as a map; written, then returned."""
     path = os.path.join(output_dir or run_dir(spark, "business_profiles"), "business_profiles")
-    profiles.business_profiles(spark, data_dir).select(*_BUSINESS_COLUMNS).write.mode("errorifexists").parquet(path)
+    rows = profiles.one_row_per_id(profiles.read_business_lines(spark, data_dir), "business_id")
+    rows = rows.withColumn("attributes", profiles.exact_attributes(F.col("attributes")))
+    rows.select(*_BUSINESS_COLUMNS).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

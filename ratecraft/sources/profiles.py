@@ -10,6 +10,10 @@ objects stay as their JSON text.
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +89,36 @@ def parse_attributes(attributes: Column) -> Column:
     ).otherwise(parsed)
 
 
+def attribute_items(text: str) -> dict[str, str]:
+    """Keys and values of a JSON object: texts without quotes, other values exactly as written."""
+    if not isinstance(json.loads(text), dict):
+        raise ValueError(f"attributes is not a JSON object: {text}")
+    decoder, between = json.JSONDecoder(), re.compile(r"[\s,:]*")
+    items, at = {}, between.match(text, text.index("{") + 1).end()
+    while text[at] != "}":
+        key, at = decoder.raw_decode(text, at)
+        start = between.match(text, at).end()
+        value, at = decoder.raw_decode(text, start)
+        items[key] = value if isinstance(value, str) else text[start:at]
+        at = between.match(text, at).end()
+    return items
+
+
+def exact_attributes(attributes: Column) -> Column:
+    """Like :func:`parse_attributes`, but keeps the source text of nested values and allows nothing after the object.
+
+    Spark's own JSON functions write nested values anew, so this one parses
+    Arrow batches in Python; use it where the text itself is the result.
+    """
+
+    @F.arrow_udf(ATTRIBUTES_TYPE)
+    def parse(texts: pa.Array) -> pa.Array:
+        rows = [None if text is None else list(attribute_items(text).items()) for text in texts.to_pylist()]
+        return pa.array(rows, pa.map_(pa.string(), pa.string()))
+
+    return parse(attributes)
+
+
 def one_row_per_id(lines: DataFrame, key: str, check: bool = True, count_as: str | None = None) -> DataFrame:
     """Collapse copies to one row per ``key``; fail if an id has two different rows.
 

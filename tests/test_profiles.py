@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.plans.profiles import load_business_profiles
 from ratecraft.sources import profiles
 
 
@@ -63,3 +64,19 @@ def test_two_different_rows_for_one_id_fail(spark):
         ("u1", 4.0),
         ("u3", None),
     ]
+
+
+def test_loaded_profiles_keep_the_text_of_nested_attributes(spark, scratch):
+    # Made-up attribute texts for the test.
+    texts = {"b1": '{ "A b": " x ", "N": {"x": 1,  "y": [2, "}"]}, "n": null, "q": "\\"é" }', "b2": "{}", "b3": None}
+    schema = profiles.BUSINESS_PROFILE_SCHEMA
+    rows = [tuple({"business_id": b, "attributes": text}.get(name) for name in schema.names) for b, text in texts.items()]
+    spark.createDataFrame(rows * 2, schema).write.parquet(f"{scratch}/business_profiles.parquet")
+    found = {r.business_id: r.attributes for r in load_business_profiles(spark, scratch).collect()}
+    assert found == {"b1": {"A b": " x ", "N": '{"x": 1,  "y": [2, "}"]}', "n": "null", "q": '"é'}, "b2": {}, "b3": None}
+
+
+@pytest.mark.parametrize("text", ['{"a": "b"} junk', "[1]", "", "{"])
+def test_attributes_must_be_one_json_object(text):
+    with pytest.raises(ValueError):
+        profiles.attribute_items(text)
