@@ -3,8 +3,8 @@
 Expressions are word parts of four and five characters, word borders included,
 so inflected and joined forms of an insult are recognised.  Either class has
 its own discounted counts; what the discount takes away is given back by the
-number of different words that hold the expression, counted over both classes
-together.  A rare expression therefore looks alike to both classes, and only
+number of different words that hold the expression, counted over all documents,
+labelled or not.  A rare expression therefore looks alike to both classes, and only
 expressions that clearly lean to the toxic class add to a text.  Their
 log-likelihood ratios are normalised by the text's length and turned into a
 probability on labelled rows that the counts have not seen.
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.common import read_table, whole_texts
+from ratecraft.session import written
 
 PART_LENGTHS = (4, 5)
 DISCOUNT = 0.75
-BACKOFF = 5.0
+BACKOFF = 15.0
 LEAST_RATIO = 2.5
 REMEMBERED_WORDS = 150_000
 FOLDS = 5  # one of them fits the probability, the others the counts
@@ -80,29 +81,44 @@ def toxicity_column(model: ToxicityModel):
     return toxicity
 
 
-def expression_ratios(labelled: DataFrame) -> DataFrame:
-    """(part, ratio) of the expressions of ``labelled`` (text, toxic) that lean to the toxic class."""
-    words = labelled.select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
-    words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("plain"))
-    totals = words.agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
+def _words(texts: DataFrame) -> DataFrame:
+    """``texts`` (text, ...) with a row per ``word`` in place of the text."""
+    others = [name for name in texts.columns if name != "text"]
+    return texts.select(*others, F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
+
+
+def _parts() -> F.Column:
+    """The different expressions of ``word``, a row each."""
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
-    parts = [
-        F.when(F.length(marked) >= size, F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1), _part(marked, size)))
+    part = lambda size: lambda start: F.substring(marked, start, F.lit(size))
+    lists = [
+        F.when(F.length(marked) >= size, F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1), part(size)))
         .otherwise(F.array().cast("array<string>"))
         for size in PART_LENGTHS
     ]
-    counts = words.select("toxic", "plain", F.explode(F.array_distinct(F.concat(*parts))).alias("part"))
-    counts = counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), F.count("*").alias("words"))
-    shared = BACKOFF * F.sqrt("words") / (F.col("all_toxic") + F.col("all_plain"))
+    return F.explode(F.array_distinct(F.concat(*lists))).alias("part")
+
+
+def expression_ratios(labelled: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(part, ratio) of the expressions of ``labelled`` (text, toxic) that lean to the toxic class.
+
+    The backoff is shared by both classes: an expression gets its part of it by
+    the number of different words of ``corpus`` (text) that hold it.
+    """
+    words = _words(labelled.select("toxic", "text")).groupBy("word")
+    words = words.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("plain"))
+    totals = words.agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
+    counts = words.select("toxic", "plain", _parts()).groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
+    holding = _words(corpus.select("text")).distinct().select(_parts()).groupBy("part").agg(F.count("*").alias("words"))
+    counts = counts.join(holding, "part", "left").withColumn("weight", F.sqrt(F.coalesce("words", F.lit(1))))
+    counts = written(counts, "expression-counts")
+    totals = totals.crossJoin(counts.agg(F.avg("weight").alias("usual_weight")))
+    shared = BACKOFF * F.col("weight") / F.col("usual_weight") / (F.col("all_toxic") + F.col("all_plain"))
     likelihood = lambda count, total: F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)) + shared
     ratio = F.log(likelihood("toxic", F.col("all_toxic")) / likelihood("plain", F.col("all_plain")))
     return counts.crossJoin(F.broadcast(totals)).select("part", ratio.alias("ratio")).filter(F.col("ratio") > LEAST_RATIO)
 
 
-def _part(marked, size: int):
-    return lambda start: F.substring(marked, start, F.lit(size))
-
-
 def _logistic_line(evidence: np.ndarray, toxic: np.ndarray, pull: float = 0.01) -> tuple[float, float]:
     """Slope and intercept of a logistic regression, pulled slightly to zero so that it always ends."""
     if not len(evidence):
@@ -121,7 +137,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 50
     """Fits a model on ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``max_labelled`` labelled rows are used, picked by a hash of their
-    id, which bounds both what is sent to the tasks and the model.  Rows with a
+    id, which bounds both what is sent to the tasks and the model.  The backoff
+    counts come from all documents.  Rows with a
     null id, text or label are left out.  Without labelled rows every text
     scores 0.5.
     """
@@ -129,7 +146,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 50
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     labelled = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(FOLDS))
-    ratios = expression_ratios(labelled.filter(fold > 0)).orderBy("part").collect()
+    ratios = expression_ratios(labelled.filter(fold > 0), documents).orderBy("part").collect()
     model = ToxicityModel(tuple((row.part, row.ratio) for row in ratios), 0.0, 0.0)
 
     @F.arrow_udf("double")
