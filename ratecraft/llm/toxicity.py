@@ -13,11 +13,14 @@ probability on labelled rows that the counts have not seen.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,6 @@ PART_LENGTHS = (4, 5)
 DISCOUNT = 0.75
 BACKOFF = 15.0
 LEAST_RATIO = 2.5
-REMEMBERED_WORDS = 150_000
 FOLDS = 5  # one of them fits the probability, the others the counts
 
 
@@ -40,34 +42,46 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
-class Scorer(dict):
-    """Maps a word to its evidence: the largest ratio among its expressions, or 0."""
+@lru_cache(maxsize=4)
+def _part_finder(parts: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton | None:
+    """Finds (part, number) pairs; one automaton per Python worker and model."""
+    if not parts:
+        return None
+    finder = ahocorasick.Automaton()
+    for part, number in parts:
+        finder.add_word(part, (len(part), number))
+    finder.make_automaton()
+    return finder
 
-    def __init__(self, model: ToxicityModel):
-        super().__init__()
-        self.model, self.ratios = model, dict(model.ratios)
 
-    def __missing__(self, word: str) -> float:
-        marked = f"^{word}$"
-        parts = (marked[i : i + size] for size in PART_LENGTHS for i in range(len(marked) - size + 1))
-        best = max((self.ratios.get(part, 0.0) for part in parts), default=0.0)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = best
-        return best
+def spaced_words(text: str) -> tuple[str, int]:
+    """Lower-cased words with one space before and after each, and their number."""
+    words = text.lower().split()
+    return f" {' '.join(words)} ", len(words)
 
-    def evidence(self, text: str) -> float:
-        words = text.lower().split()
-        return sum(map(self.__getitem__, words)) / math.sqrt(len(words) or 1)
 
-    def score(self, text: str) -> float:
-        odds = self.model.slope * self.evidence(text) + self.model.intercept
-        return 1 / (1 + math.exp(-max(min(odds, 500.0), -500.0)))
+def found_parts(parts: tuple[tuple[str, float], ...], text: str) -> Iterator[tuple[int, int, float]]:
+    """Start and end of the word around every part in a text of ``spaced_words``, and the part's number."""
+    finder, start, end = _part_finder(parts), 0, 0
+    for last, (size, number) in finder.iter(text) if finder else ():
+        first = last + 1 - size
+        if first >= end:  # parts come in the order of their ends, so words only move on
+            start, end = text.rfind(" ", end, first + 1), text.find(" ", first + 1)
+        yield start + 1, end, number
 
 
-@lru_cache(maxsize=2)
-def _scorer(model: ToxicityModel) -> Scorer:
-    return Scorer(model)
+def text_evidence(model: ToxicityModel, text: str) -> float:
+    """Sum of each word's largest ratio, over the square root of the number of words."""
+    text, count = spaced_words(text)
+    best: dict[int, float] = {}
+    for start, _, ratio in found_parts(model.ratios, text):
+        best[start] = max(best.get(start, 0.0), ratio)
+    return sum(best.values()) / math.sqrt(count or 1)
+
+
+def text_score(model: ToxicityModel, text: str) -> float:
+    odds = model.slope * text_evidence(model, text) + model.intercept
+    return 1 / (1 + math.exp(-max(min(odds, 500.0), -500.0)))
 
 
 def toxicity_column(model: ToxicityModel):
@@ -75,48 +89,65 @@ def toxicity_column(model: ToxicityModel):
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(model)
-        return pa.array([scorer.score(text) for text in whole_texts(texts)], pa.float64())
+        return pa.array([text_score(model, text) for text in whole_texts(texts)], pa.float64())
 
     return toxicity
 
 
-def _words(texts: DataFrame) -> DataFrame:
-    """``texts`` (text, ...) with a row per ``word`` in place of the text."""
-    others = [name for name in texts.columns if name != "text"]
-    return texts.select(*others, F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
-
-
-def _parts() -> F.Column:
-    """The different expressions of ``word``, a row each."""
-    marked = F.concat(F.lit("^"), "word", F.lit("$"))
-    part = lambda size: lambda start: F.substring(marked, start, F.lit(size))
+def labelled_counts(labelled: DataFrame) -> DataFrame:
+    """(part, toxic, plain) over the words of ``labelled`` (text, toxic), and both totals on every row."""
+    words = labelled.select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
+    words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("plain"))
+    totals = words.agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
+    bordered = F.concat(F.lit(" "), "word", F.lit(" "))
+    part = lambda size: lambda start: F.substring(bordered, start, F.lit(size))
     lists = [
-        F.when(F.length(marked) >= size, F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1), part(size)))
+        F.when(F.length(bordered) >= size, F.transform(F.sequence(F.lit(1), F.length(bordered) - size + 1), part(size)))
         .otherwise(F.array().cast("array<string>"))
         for size in PART_LENGTHS
     ]
-    return F.explode(F.array_distinct(F.concat(*lists))).alias("part")
+    counts = words.select("toxic", "plain", F.explode(F.array_distinct(F.concat(*lists))).alias("part"))
+    counts = counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
+    return counts.crossJoin(F.broadcast(totals))
+
+
+def holding_words(corpus: DataFrame, parts: list[str]) -> DataFrame:
+    """(part, words): how many different words of all texts of ``corpus`` hold each of ``parts``."""
+    numbered = tuple((part, number) for number, part in enumerate(parts))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for text in whole_texts(batch.column(0)):
+                text, _ = spaced_words(text)
+                found.update((number, text[start:end]) for start, end, number in found_parts(numbered, text))
+            if found:
+                numbers, words = zip(*found)
+                yield pa.record_batch({"part": [parts[number] for number in numbers], "word": [hash_of(word) for word in words]})
+
+    hash_of = lambda word: xxhash.xxh64_intdigest(word) >> 1
+    held = corpus.select("text").mapInArrow(find, "part string, word long").distinct()
+    return held.groupBy("part").agg(F.count("*").alias("words"))
 
 
 def expression_ratios(labelled: DataFrame, corpus: DataFrame) -> DataFrame:
     """(part, ratio) of the expressions of ``labelled`` (text, toxic) that lean to the toxic class.
 
     The backoff is shared by both classes: an expression gets its part of it by
-    the number of different words of ``corpus`` (text) that hold it.
+    the number of different words of ``corpus`` (text) that hold it.  Backoff
+    only draws the classes together, so expressions that don't lean far enough
+    without it are left out before the corpus is searched.
     """
-    words = _words(labelled.select("toxic", "text")).groupBy("word")
-    words = words.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("plain"))
-    totals = words.agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
-    counts = words.select("toxic", "plain", _parts()).groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
-    holding = _words(corpus.select("text")).distinct().select(_parts()).groupBy("part").agg(F.count("*").alias("words"))
-    counts = counts.join(holding, "part", "left").withColumn("weight", F.sqrt(F.coalesce("words", F.lit(1))))
-    counts = written(counts, "expression-counts")
-    totals = totals.crossJoin(counts.agg(F.avg("weight").alias("usual_weight")))
+    discounted = lambda count: F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.greatest(f"all_{count}", F.lit(1))
+    toxic, plain = discounted("toxic"), discounted("plain")
+    leaning = written(labelled_counts(labelled).filter((toxic > 0) & (toxic > math.exp(LEAST_RATIO) * plain)), "leaning-expressions")
+    parts = sorted(row.part for row in leaning.select("part").collect())
+    counts = leaning.join(holding_words(corpus, parts), "part", "left")
+    counts = written(counts.withColumn("weight", F.sqrt(F.coalesce("words", F.lit(1)))), "expression-counts")
     shared = BACKOFF * F.col("weight") / F.col("usual_weight") / (F.col("all_toxic") + F.col("all_plain"))
-    likelihood = lambda count, total: F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)) + shared
-    ratio = F.log(likelihood("toxic", F.col("all_toxic")) / likelihood("plain", F.col("all_plain")))
-    return counts.crossJoin(F.broadcast(totals)).select("part", ratio.alias("ratio")).filter(F.col("ratio") > LEAST_RATIO)
+    ratio = F.log((toxic + shared) / (plain + shared))
+    counts = counts.crossJoin(F.broadcast(counts.agg(F.avg("weight").alias("usual_weight"))))
+    return counts.select("part", ratio.alias("ratio")).filter(F.col("ratio") > LEAST_RATIO)
 
 
 def _logistic_line(evidence: np.ndarray, toxic: np.ndarray, pull: float = 0.01) -> tuple[float, float]:
@@ -151,7 +182,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 50
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        return pa.array([_scorer(model).evidence(text) for text in whole_texts(texts)], pa.float64())
+        return pa.array([text_evidence(model, text) for text in whole_texts(texts)], pa.float64())
 
     seen = labelled.filter(fold == 0).select(evidence("text").alias("evidence"), "toxic").toPandas()
     slope, intercept = _logistic_line(seen["evidence"].to_numpy(float), seen["toxic"].to_numpy(float))
