@@ -29,7 +29,7 @@ from ratecraft.session import written
 
 PART_LENGTHS = (4, 5)
 DISCOUNT = 0.75
-BACKOFF = 15.0
+BACKOFF = 5.0
 LEAST_RATIO = 2.5
 FOLDS = 5  # one of them fits the probability, the others the counts
 
@@ -95,7 +95,7 @@ def toxicity_column(model: ToxicityModel):
 
 
 def labelled_counts(labelled: DataFrame) -> DataFrame:
-    """(part, toxic, plain) over the words of ``labelled`` (text, toxic), and both totals on every row."""
+    """(part, toxic, plain, known_words) over the words of ``labelled`` (text, toxic), and both totals on every row."""
     words = labelled.select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
     words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("plain"))
     totals = words.agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
@@ -107,7 +107,7 @@ def labelled_counts(labelled: DataFrame) -> DataFrame:
         for size in PART_LENGTHS
     ]
     counts = words.select("toxic", "plain", F.explode(F.array_distinct(F.concat(*lists))).alias("part"))
-    counts = counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
+    counts = counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), F.count("*").alias("known_words"))
     return counts.crossJoin(F.broadcast(totals))
 
 
@@ -133,21 +133,21 @@ def holding_words(corpus: DataFrame, parts: list[str]) -> DataFrame:
 def expression_ratios(labelled: DataFrame, corpus: DataFrame) -> DataFrame:
     """(part, ratio) of the expressions of ``labelled`` (text, toxic) that lean to the toxic class.
 
-    The backoff is shared by both classes: an expression gets its part of it by
-    the number of different words of ``corpus`` (text) that hold it.  Backoff
-    only draws the classes together, so expressions that don't lean far enough
-    without it are left out before the corpus is searched.
+    The backoff is shared by both classes.  Labelled words decide which
+    expressions lean clearly; how the backoff is dealt out among these follows
+    the number of different words of ``corpus`` (text) that hold each of them.
     """
+    total = F.col("all_toxic") + F.col("all_plain")
     discounted = lambda count: F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.greatest(f"all_{count}", F.lit(1))
-    toxic, plain = discounted("toxic"), discounted("plain")
-    leaning = written(labelled_counts(labelled).filter((toxic > 0) & (toxic > math.exp(LEAST_RATIO) * plain)), "leaning-expressions")
+    ratio = lambda shared: F.log((discounted("toxic") + shared) / (discounted("plain") + shared))
+    leaning = labelled_counts(labelled).filter(ratio(BACKOFF * F.sqrt("known_words") / total) > LEAST_RATIO)
+    leaning = written(leaning, "leaning-expressions")
     parts = sorted(row.part for row in leaning.select("part").collect())
     counts = leaning.join(holding_words(corpus, parts), "part", "left")
-    counts = written(counts.withColumn("weight", F.sqrt(F.coalesce("words", F.lit(1)))), "expression-counts")
-    shared = BACKOFF * F.col("weight") / F.col("usual_weight") / (F.col("all_toxic") + F.col("all_plain"))
-    ratio = F.log((toxic + shared) / (plain + shared))
-    counts = counts.crossJoin(F.broadcast(counts.agg(F.avg("weight").alias("usual_weight"))))
-    return counts.select("part", ratio.alias("ratio")).filter(F.col("ratio") > LEAST_RATIO)
+    counts = written(counts.withColumn("words", F.coalesce("words", "known_words")), "expression-counts")
+    scale = counts.agg((F.sum(F.sqrt("known_words")) / F.sum(F.sqrt("words"))).alias("scale"))
+    shared = BACKOFF * F.col("scale") * F.sqrt("words") / total
+    return counts.crossJoin(F.broadcast(scale)).select("part", ratio(shared).alias("ratio"))
 
 
 def _logistic_line(evidence: np.ndarray, toxic: np.ndarray, pull: float = 0.01) -> tuple[float, float]:
