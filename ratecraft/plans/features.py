@@ -185,6 +185,27 @@ SELECT user_id, avg(rating) FILTER (WHERE r) AS restaurant_mean, count(*) FILTER
 FROM t GROUP BY user_id"""
 
 
+def category_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid line with its user's mean restaurant and shop rating in training.
+
+    A user without such ratings gets the star average of their profile, or the
+    mean of all active profiles where there is none.
+    """
+    inputs = feature_inputs(spark, data_dir)
+    means = user_category_means(spark, data_dir).select("user_id", "restaurant_mean", "shop_mean")
+    stars = inputs.users.select("user_id", "average_stars")
+    rows = inputs.lines.join(means, "user_id", "left").join(stars, "user_id", "left").crossJoin(F.broadcast(inputs.defaults))
+    filled = lambda mean: F.coalesce(mean, "average_stars", "avg_average_stars").alias(f"user_{mean}")
+    return rows.select("split", "user_id", "business_id", "rating", filled("restaurant_mean"), filled("shop_mean"))
+
+
+CATEGORY_MEAN_FEATURES_SQL = f"""WITH means AS ({USER_CATEGORY_MEANS_SQL}), {_ACTIVE_CTES}
+SELECT l.split, l.user_id, l.business_id, l.rating,
+       coalesce(m.restaurant_mean, up.average_stars, dm.avg_average_stars) AS user_restaurant_mean,
+       coalesce(m.shop_mean, up.average_stars, dm.avg_average_stars) AS user_shop_mean
+FROM lines l LEFT JOIN means m ON m.user_id = l.user_id LEFT JOIN up ON up.user_id = l.user_id CROSS JOIN dm"""
+
+
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, businesses and mean rating for restaurants, shops and all others."""
     rows = _flagged_train(spark, data_dir)
