@@ -37,7 +37,7 @@ TOKENS_AT_ONCE = 1 << 20
 REMEMBERED_WORDS = 700_000
 LONGEST_REMEMBERED = 64
 WORDS_WITH_SPACE = re.compile(r"\s*\S+|\s+")
-INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
+INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizer
 
 
 #: How byte-level vocabularies cut a text before merging.
@@ -84,13 +84,16 @@ class WordTokenizer:
     """A byte-level tokenizer of the tokenizers library that remembers words.
 
     Its split pattern starts a new token group where a space follows a
-    character that is none, so words can be encoded apart.  One whole text of
-    every batch is compared with the library's answer.
+    character that is none, so words can be encoded apart.  Texts that hold an
+    added token, such as an end marker, go to the library whole.  One whole text
+    of every batch is compared with the library's answer.
     """
 
     def __init__(self, vocabulary: bytes):
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.tokenizer.encode_special_tokens = True  # their names inside a text are plain text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        #: A text with one of these can't be cut into words.
+        self.whole = [*INFORMATION_SEPARATORS, *(token.content for token in added)]
         #: The narrowest integers that hold every id.
         self.stored = ">u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else ">u4"
         pieces = PieceCache(self.tokenizer)
@@ -100,7 +103,7 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _text_ids(self, text: str) -> bytes:
-        if INFORMATION_SEPARATORS.search(text):
+        if any(mark in text for mark in self.whole):
             return self._library_ids(text)
         if "  " not in text:
             first, *words = text.split(" ")

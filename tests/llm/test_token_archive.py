@@ -57,12 +57,17 @@ def test_bits_round_trip_over_checkpoints():
 def test_words_are_encoded_as_in_their_texts():
     vocabulary = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(vocabulary.decode())
-    library.encode_special_tokens = True
     texts = made_up_texts() + ["a\x1c b\x1f  c", "it's  we'll 'd", "\n  x \n   y", "<|endoftext|> a", "a   b　 c"]
     found = [ids.tolist() for ids in WordTokenizer(vocabulary).encode(texts)]
     assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_an_end_marker_inside_a_text_is_one_token():
+    texts = ["one<|endoftext|>two", "plain words " * 80]  # the second is nearer to the length that is compared
+    marked, _ = WordTokenizer(tokenizer_file("byte_bpe_50k.json")).encode(texts)
+    assert marked.tolist() == [505, 50256, 11545]
+
+
 def test_archive_keeps_order_nulls_and_repeats(spark, scratch):
     vocabulary = tokenizer_file("byte_bpe_50k.json")
     rows = [(5, "five words are in here", 1), (None, None, 2), (3, "", 3), (5, "again five", 4), (4, "long " * 3000, 5)]
