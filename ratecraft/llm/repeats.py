@@ -7,13 +7,18 @@ Neighbouring phrases overlap by 49 bytes, and every 50-byte string starts in
 exactly one.  Phrases that a batch of documents repeats are settled on the
 spot; the others travel, compressed, to the bucket of their name, where all
 strings of the bucket are put in order and equal ones stand side by side.
+
+Some names are so frequent that their phrases would outgrow any one bucket.
+They are counted first, and their 50-byte strings travel one by one, as hashes,
+to buckets chosen by the string itself.
 """
 
 from __future__ import annotations
 
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,8 @@ from ratecraft.llm.common import read_table
 TRIGGER_BYTES = 8
 BYTES_AT_ONCE = 4 << 20
 BUCKET_BYTES = 2 << 20
+NAME_BYTES = 16 << 20  # phrases of one name that a bucket takes at most
+STRINGS_AT_ONCE = 1 << 20
 TAG_BITS = 40  # a place is the byte offset below these bits, and a tag of the text above them
 FACTOR = 0x9E3779B97F4A7C15 | 1
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -87,30 +94,72 @@ def _unpacked(blob: bytes, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.cumsum(steps), places, third, raw[24 * count :]
 
 
-def parse_texts(ids: np.ndarray, texts: list[bytes], size: int, buckets: int) -> Iterator[tuple[int, bool, int, bytes]]:
+def _cut(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
+    """Bytes of all texts, where each string of ``size`` bytes starts, and the phrases: first string, strings, text, name."""
+    lengths = np.array([len(text) for text in texts], dtype=np.int64)
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    firsts = np.maximum(lengths - size + 1, 0)
+    document = np.repeat(np.arange(len(texts)), firsts)
+    windows = np.repeat(np.cumsum(lengths) - lengths - (np.cumsum(firsts) - firsts), firsts) + np.arange(len(document))
+    if not len(windows):
+        return data, windows, windows, windows, document, windows.astype(np.uint64)
+    names = _least_of_next(_mixed(rolling_hashes(data, TRIGGER_BYTES)), size - TRIGGER_BYTES + 1)[windows]
+    begins = np.flatnonzero(np.r_[True, (names[1:] != names[:-1]) | (document[1:] != document[:-1])])
+    return data, windows, begins, np.diff(np.r_[begins, len(windows)]), document[begins], names[begins]
+
+
+def name_sizes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the phrases of some texts, and the bytes of all phrases of each."""
+    _, _, _, counts, _, names = _cut(texts, size)
+    names, same = np.unique(names, return_inverse=True)
+    return names, np.bincount(same, counts + size - 1, len(names)).astype(np.int64)
+
+
+def _also_earlier(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether the hash of each string occurs with a smaller owner too."""
+    order = np.argsort(hashes)
+    hashes, sorted_owners = hashes[order], owners[order]
+    groups = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+    least = np.repeat(np.minimum.reduceat(sorted_owners, groups), np.diff(np.r_[groups, len(hashes)]))
+    repeated = np.zeros(len(order), dtype=bool)
+    repeated[order] = sorted_owners > least
+    return repeated
+
+
+def split_strings(strings: np.ndarray, size: int) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """Stretches (doc_id, place, end) of the strings that a smaller doc_id holds too, and the other strings.
+
+    The rows of ``strings`` are doc_id, place and hash.
+    """
+    repeated = _also_earlier(strings[2], strings[0])
+    owners, places = strings[:2, repeated]
+    order = np.lexsort((places, owners))
+    owners, places = owners[order], places[order]
+    apart = (owners[1:] != owners[:-1]) | (places[1:] > places[:-1] + 1)
+    begins, lasts = np.r_[True, apart][: len(owners)], np.r_[apart, True][: len(owners)]
+    return (owners[begins], places[begins], places[lasts] + size), strings[:, ~repeated]
+
+
+def parse_texts(
+    ids: np.ndarray, texts: list[bytes], size: int, buckets: int, frequent: np.ndarray, spread: int
+) -> Iterator[tuple[int, bool, int, bytes]]:
     """Phrases of some texts as rows (bucket, settled, count, packed arrays).
 
     Settled rows hold removed stretches (doc_id, place, end); the others hold
-    phrases (doc_id, place, length, bytes) still to be compared.
+    phrases (doc_id, place, length, bytes) still to be compared.  Phrases of
+    ``frequent`` names become single strings (doc_id, place, hash) in ``spread``
+    further buckets.
     """
     order = np.argsort(ids, kind="stable")
     texts = [texts[i] for i in order]
-    lengths = np.array([len(text) for text in texts], dtype=np.int64)
-    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    if len(data) < size:
-        return
-    ends = np.cumsum(lengths)
-    document = np.repeat(np.arange(len(texts)), np.maximum(lengths - size + 1, 0))
-    firsts = np.maximum(lengths - size + 1, 0)
-    windows = np.repeat(ends - lengths - (np.cumsum(firsts) - firsts), firsts) + np.arange(len(document))
+    data, windows, begins, counts, document, names = _cut(texts, size)
     if not len(windows):
         return
-    names = _least_of_next(_mixed(rolling_hashes(data, TRIGGER_BYTES)), size - TRIGGER_BYTES + 1)[windows]
-    begins = np.flatnonzero(np.r_[True, (names[1:] != names[:-1]) | (document[1:] != document[:-1])])
-    counts = np.diff(np.r_[begins, len(windows)])
-    starts, names, document = windows[begins], names[begins], document[begins]
+    starts, hashes = windows[begins], rolling_hashes(data, size)[windows]
+    ends = np.cumsum([len(text) for text in texts])
+    lengths = np.diff(ends, prepend=0)
     # A run of one name may be long; its digest then sums the hashes of all its strings.
-    whole = np.add.reduceat(_mixed(rolling_hashes(data, size)[windows] + (np.arange(len(windows)) - np.repeat(begins, counts)).astype(np.uint64)), begins)
+    whole = np.add.reduceat(_mixed(hashes + (np.arange(len(windows)) - np.repeat(begins, counts)).astype(np.uint64)), begins)
     _, first, same = np.unique(whole, return_index=True, return_inverse=True)
     ids, tags = ids[order], np.array([text_tag(text) for text in texts], dtype=np.int64)
     places = starts - (ends - lengths)[document] + (tags[document] << TAG_BITS)
@@ -120,7 +169,22 @@ def parse_texts(ids: np.ndarray, texts: list[bytes], size: int, buckets: int) ->
         stops = places[settled] + counts[settled] + size - 1
         bucket = int(names[0] % np.uint64(buckets))
         yield bucket, True, int(settled.sum()), _packed(owners[settled], places[settled], stops)
-    left = np.flatnonzero(~settled)
+    often = ~settled & np.isin(names, frequent)
+    if often.any():
+        rows = np.flatnonzero(often)
+        phrase = np.repeat(rows, counts[rows])
+        string = _gathered(np.arange(len(windows)), begins[rows], counts[rows])
+        strings = np.stack([owners[phrase], places[phrase] + string - begins[phrase], hashes[string].view(np.int64)])
+        stretches, strings = split_strings(strings, size)
+        if len(stretches[0]):
+            yield buckets, True, len(stretches[0]), _packed(*stretches)
+        bucket = (_mixed(strings[2].view(np.uint64)) % np.uint64(spread)).astype(np.int64)
+        by_bucket = np.argsort(bucket, kind="stable")
+        strings, bucket = strings[:, by_bucket], bucket[by_bucket]
+        cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])
+        for low, high in zip(cuts, cuts[1:]):
+            yield buckets + int(bucket[low]), False, int(high - low), _packed(*strings[:, low:high])
+    left = np.flatnonzero(~settled & ~often)
     bucket = (_mixed(names[left]) % np.uint64(buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
     left, bucket = left[by_bucket], bucket[by_bucket]
@@ -141,12 +205,7 @@ def repeated_stretches(packed: list[tuple[int, bytes]], size: int) -> tuple[np.n
     phrase = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
     hashes = rolling_hashes(data, size)[starts[phrase] + within]
-    order = np.argsort(hashes)
-    hashes, sorted_owners = hashes[order], owners[phrase[order]]
-    groups = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-    least = np.repeat(np.minimum.reduceat(sorted_owners, groups), np.diff(np.r_[groups, len(hashes)]))
-    repeated = np.zeros(len(phrase), dtype=bool)
-    repeated[order] = sorted_owners > least
+    repeated = _also_earlier(hashes, owners[phrase])
     border = np.r_[True, phrase[1:] != phrase[:-1]]
     begins = np.flatnonzero(repeated & (border | ~np.r_[False, repeated[:-1]]))
     lasts = np.flatnonzero(repeated & (np.r_[border[1:], True] | ~np.r_[repeated[1:], False]))
@@ -154,6 +213,66 @@ def repeated_stretches(packed: list[tuple[int, bytes]], size: int) -> tuple[np.n
     return owners[rows], places[rows] + within[begins], places[rows] + within[lasts] + size
 
 
+def repeated_strings(packed: Iterable[tuple[int, bytes]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same for a bucket of single strings; of equal ones, only those of the least doc_id so far are held."""
+    held, fresh, waiting = np.zeros((3, 0), dtype=np.int64), [], 0
+    for count, blob in packed:
+        fresh.append(np.stack(_unpacked(blob, count)[:3]))
+        waiting += count
+        if waiting > max(STRINGS_AT_ONCE, held.shape[1]):
+            stretches, held = split_strings(np.concatenate([held, *fresh], axis=1), size)
+            fresh, waiting = [], 0
+            yield stretches
+    if fresh:
+        yield split_strings(np.concatenate([held, *fresh], axis=1), size)[0]
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Ids and texts of a few megabytes at a time."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        ids, sizes = batch.column(0).to_numpy(), pc.binary_length(batch.column(1)).to_numpy()
+        group = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+        cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
+        for low, high in zip(cuts, cuts[1:]):
+            yield ids[low:high], batch.column(1).slice(low, high - low).to_pylist()
+
+
+def frequent_names(known: DataFrame, size: int, total: int) -> tuple[np.ndarray, int]:
+    """All names whose phrases exceed NAME_BYTES, perhaps some of half as much, and the bytes of their phrases.
+
+    Texts leave out names that are rare in them: over all ``total`` bytes of
+    text, at most half of NAME_BYTES of a name goes uncounted.
+    """
+    half = NAME_BYTES // 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _pieces(batches):
+            names, sizes = name_sizes(texts, size)
+            kept = sizes > half * sum(map(len, texts)) / max(total, 1)
+            yield pa.record_batch({"name": names[kept].view(np.int64), "bytes": sizes[kept]})
+
+    sums = known.mapInArrow(count, "name long, bytes long").groupBy("name").agg(F.sum("bytes").alias("bytes"))
+    found = sums.where(F.col("bytes") > half).collect()  # at most a few names per NAME_BYTES of text
+    return np.array([row["name"] for row in found], dtype=np.int64).view(np.uint64), sum(row["bytes"] for row in found)
+
+
+def bucketed_phrases(known: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Rows of ``parse_texts`` for all texts, and the bucket from which on buckets hold single strings."""
+    total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = total // BUCKET_BYTES + 1
+    frequent, their_bytes = frequent_names(known, size, total)
+    spread = their_bytes // BUCKET_BYTES + 1
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _pieces(batches):
+            if rows := list(parse_texts(ids, texts, size, buckets, frequent, spread)):
+                yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["bucket", "settled", "n", "packed"])
+
+    return known.mapInArrow(parse, "bucket long, settled boolean, n long, packed binary"), buckets
+
+
 def repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     """(doc_id, start, stop) of stretches of ``size`` bytes or more that start in a smaller doc_id as well.
 
@@ -162,41 +281,20 @@ def repeated_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     take no part; null texts are empty.
     """
     known = documents.select("doc_id", F.col("text").cast("binary").alias("text")).dropna()
-    buckets = (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            ids, sizes = batch.column(0).to_numpy(), pc.binary_length(batch.column(1)).to_numpy()
-            group = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
-            cuts = np.flatnonzero(np.r_[True, group[1:] != group[:-1], True])
-            for low, high in zip(cuts, cuts[1:]):
-                texts = batch.column(1).slice(low, high - low).to_pylist()
-                if rows := list(parse_texts(ids[low:high], texts, size, buckets)):
-                    yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["bucket", "settled", "n", "packed"])
+    phrases, buckets = bucketed_phrases(known, size)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(owners, places, stops):
-            return pa.record_batch({"doc_id": owners, "start": places, "stop": stops})
-
-        held: list[tuple[int, bytes]] = []
-        current = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["settled"]:
-                    yield rows(*_unpacked(row["packed"], row["n"])[:3])
-                    continue
-                if row["bucket"] != current and held:
-                    yield rows(*repeated_stretches(held, size))
-                    held = []
-                current = row["bucket"]
-                held.append((row["n"], row["packed"]))
-        if held:
-            yield rows(*repeated_stretches(held, size))
-
-    phrases = known.mapInArrow(parse, "bucket long, settled boolean, n long, packed binary")
-    phrases = phrases.repartition("bucket").sortWithinPartitions("bucket")
+        def stretches(bucket: int, settled: bool, packed: Iterator[tuple[int, bytes]]) -> Iterator[tuple[np.ndarray, ...]]:
+            if settled:
+                return (_unpacked(blob, count)[:3] for count, blob in packed)
+            return repeated_strings(packed, size) if bucket >= buckets else iter([repeated_stretches(list(packed), size)])
+
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (bucket, settled), group in groupby(rows, key=lambda row: (row["bucket"], row["settled"])):
+            for owners, places, stops in stretches(bucket, settled, ((row["n"], row["packed"]) for row in group)):
+                yield pa.record_batch({"doc_id": owners, "start": places, "stop": stops})
+
+    phrases = phrases.repartition("bucket").sortWithinPartitions("bucket", "settled")
     return phrases.mapInArrow(compare, "doc_id long, start long, stop long")
 
 

@@ -46,6 +46,32 @@ def test_removal_equals_the_plain_dictionary(spark, monkeypatch):
     assert sum(r[1] for r in got) > 5000
 
 
+def test_a_frequent_name_is_dealt_out_to_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 4000)
+    monkeypatch.setattr(repeats, "NAME_BYTES", 20_000)
+    rng = random.Random(8)
+    rows = [(i, "".join(rng.choices("ab", k=1000))) for i in range(200)]  # few trigger strings, so each is frequent
+    rows += [(1000 + i, "-" * rng.randrange(40, 900) + rows[i][1][100:300]) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    phrases, single = repeats.bucketed_phrases(documents.selectExpr("doc_id", "cast(text as binary) text"), 50)
+    held: dict[int, int] = {}
+    for r in phrases.where("not settled").collect():
+        strings = r.n if r.bucket >= single else int((repeats._unpacked(r.packed, r.n)[2] - 49).sum())
+        held[r.bucket] = held.get(r.bucket, 0) + strings
+    assert max(held.values()) < 0.06 * sum(held.values())
+    got = sorted((str(r.doc_id), r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in without_repeats(documents).collect())
+    assert got == plain_removal(rows)
+
+
+def test_single_strings_are_compared_in_steps(monkeypatch):
+    monkeypatch.setattr(repeats, "STRINGS_AT_ONCE", 3)
+    rng = np.random.default_rng(3)
+    strings = np.stack([rng.integers(0, 9, 200), np.arange(200) * 100, rng.integers(0, 30, 200)])
+    packed = [(5, repeats._packed(*strings[:, i : i + 5])) for i in range(0, 200, 5)]
+    found = {int(place) for _, places, _ in repeats.repeated_strings(packed, 50) for place in places}
+    assert found == {int(p) for o, p, h in strings.T if o > strings[0, strings[2] == h].min()}
+
+
 def test_all_documents(spark):
     from tests.conftest import data_dir
 
