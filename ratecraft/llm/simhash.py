@@ -181,6 +181,16 @@ def fingerprint_links(
     return cells.mapInArrow(_links_of_partition(max_distance, rows_at_once), "a long, b long")
 
 
+def _marked_and_grouped(documents: DataFrame, shingle_words: int, max_distance: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) of every row, and (fingerprint, first, component): its smallest doc_id and its group."""
+    marked = documents.select("doc_id", fingerprint_column(shingle_words, seed)("text").alias("fingerprint"))
+    marked = written(marked, "fingerprints")
+    firsts = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    components = connected_components(fingerprint_links(firsts, max_distance))
+    firsts = firsts.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return marked, firsts.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, seed: int = 42) -> DataFrame:
     """Fingerprint and near-duplicate group of every row of ``documents`` (doc_id, text).
 
@@ -191,26 +201,25 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: i
     doc_id stays null and names no group: a group with no other id is null.
     Further columns are ignored; no rows give no rows.
     """
-    marked = documents.select("doc_id", fingerprint_column(shingle_words, seed)("text").alias("fingerprint"))
-    marked = written(marked, "fingerprints")
-    firsts = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    components = connected_components(fingerprint_links(firsts, max_distance))
-    firsts = firsts.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    firsts = firsts.withColumn("component", F.coalesce("component", "fingerprint"))
+    marked, firsts = _marked_and_grouped(documents, shingle_words, max_distance, seed)
     smallest = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = firsts.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, seed: int = 42) -> DataFrame:
     """Rows of ``documents`` without near copies: of each group, the row with the smallest doc_id stays.
 
-    All columns are kept.  Of rows that share that doc_id one stays.  Rows
+    All columns are kept.  Of a group's rows that share that doc_id one stays;
+    rows that share a doc_id but are no near copies are judged apart.  Rows
     with a null doc_id can't be told apart and all stay.
     """
-    groups = simhash_groups(documents, shingle_words, max_distance)
-    leaders = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.filter("doc_id is not null").join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    _, firsts = _marked_and_grouped(documents, shingle_words, max_distance, seed)
+    leaders = firsts.filter("first is not null").groupBy("component").agg(F.min(F.struct("first", "fingerprint")).alias("leader"))
+    leaders = leaders.select(F.col("leader.first").alias("doc_id"), F.col("leader.fingerprint").alias("leader_fingerprint"))
+    kept = documents.filter("doc_id is not null")
+    kept = kept.withColumn("leader_fingerprint", fingerprint_column(shingle_words, seed)("text"))
+    kept = kept.join(leaders, ["doc_id", "leader_fingerprint"], "left_semi").dropDuplicates(["doc_id", "leader_fingerprint"])
     return kept.select(documents.columns).union(documents.filter("doc_id is null"))
 
 

@@ -106,3 +106,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == documents.columns
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["1", "7", "9", "None"]
     assert drop_near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_rows_that_share_a_doc_id_are_judged_by_their_texts(spark):
+    first, second, third = (" ".join(f"{word}{i}" for i in range(60)) for word in ("apple", "river", "stone"))
+    rows = [(5, first), (5, second), (5, second), (6, first), (3, third), (5, third)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect())) == sorted([(5, first), (5, second), (3, third)])
