@@ -41,6 +41,10 @@ BUSINESS_FEATURES = (
 FEATURES = USER_FEATURES + BUSINESS_FEATURES
 LABEL = "true_rating"
 
+# Profile columns that the features are made of; long lists such as friends are not among them.
+USER_INPUTS = ("average_stars", "review_count", "useful", "fans", "cool", "funny")
+BUSINESS_INPUTS = ("stars", "review_count", "is_open", "attributes", "categories")
+
 # Profile means used as defaults, and the field each one averages.
 USER_DEFAULTS = {
     "avg_average_stars": "average_stars",

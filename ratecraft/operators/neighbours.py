@@ -58,7 +58,9 @@ def neighbour_cells(train: DataFrame) -> DataFrame:
     )
 
 
-def candidate_cells(keys: DataFrame, cells: DataFrame, edges: DataFrame) -> DataFrame:
+def candidate_cells(
+    keys: DataFrame, cells: DataFrame, edges: DataFrame, edge_columns: tuple[str, ...] = ("sim",)
+) -> DataFrame:
     """Candidates per request, one row per (neighbour, rating) cell with ``cnt`` lines.
 
     ``cells`` come from :func:`neighbour_cells`.  Each request takes the
@@ -71,9 +73,9 @@ def candidate_cells(keys: DataFrame, cells: DataFrame, edges: DataFrame) -> Data
 
     A hot business and a heavy user are then each reached from their cheap
     side, and no request costs more than the smaller of the two.
-    Columns: ``user_id, business_id, neighbour_id, neighbour_rating, cnt, sim``.
+    Columns: ``user_id, business_id, neighbour_id, neighbour_rating, cnt`` and ``edge_columns``.
     """
-    directed = directed_edges(edges).select("business_id", "neighbour_id", "sim")
+    directed = directed_edges(edges).select("business_id", "neighbour_id", *edge_columns)
     degree = directed.groupBy("business_id").agg(F.count(F.lit(1)).alias("_degree"))
     history = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_history"))
     sized = keys.join(degree, "business_id").join(history, "user_id")
@@ -82,7 +84,7 @@ def candidate_cells(keys: DataFrame, cells: DataFrame, edges: DataFrame) -> Data
 
     from_business = by_business.join(directed, "business_id").join(cells, ["user_id", "neighbour_id"])
 
-    pair = edges.select("business_a", "business_b", "sim")
+    pair = edges.select("business_a", "business_b", *edge_columns)
     from_user = (
         by_user.join(cells, "user_id")
         .where(F.col("neighbour_id") != F.col("business_id"))
@@ -90,7 +92,7 @@ def candidate_cells(keys: DataFrame, cells: DataFrame, edges: DataFrame) -> Data
         .withColumn("business_b", F.greatest("business_id", "neighbour_id"))
         .join(pair, ["business_a", "business_b"])
     )
-    columns = ["user_id", "business_id", "neighbour_id", "neighbour_rating", "cnt", "sim"]
+    columns = ["user_id", "business_id", "neighbour_id", "neighbour_rating", "cnt", *edge_columns]
     return from_business.select(*columns).unionByName(from_user.select(*columns))
 
 
@@ -133,20 +135,23 @@ def expand_ranks(cells: DataFrame) -> DataFrame:
     )
 
 
-def weighted_estimates(candidates: DataFrame, top_k: int = TOP_K) -> DataFrame:
+def weighted_estimates(candidates: DataFrame, top_k: int = TOP_K, cut_early: bool = True) -> DataFrame:
     """``user_id, business_id, n_neighbours, num, estimate`` per request with candidates.
 
     One sort-based window pass per request: lines are taken from cells in
     rank order until ``top_k`` are used, running sums accumulate in that
     order, and the last cell that contributes carries the totals.  No hash
     aggregation over (request, cell) keys is needed, and the summation order
-    is fixed by the ranking.
+    is fixed by the ranking.  ``cut_early`` ranks cells before the shuffle as
+    well; leave it out where most requests have fewer than ``top_k`` cells.
     """
     order = _request_order()
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.coalesce(F.sum("cnt").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # Cells hold a line at least, so no cell after the first top_k is used; the filter cuts groups before the shuffle.
-    head = candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= top_k)
+    head = candidates
+    if cut_early:
+        head = candidates.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= top_k)
     taken = head.withColumn("_before", before).withColumn(
         "_take", F.greatest(F.lit(0), F.least(F.col("cnt"), F.lit(top_k) - F.col("_before")))
     )

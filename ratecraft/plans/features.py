@@ -34,8 +34,9 @@ def feature_inputs(spark: SparkSession, data_dir: str, defaults: DataFrame | Non
     with the means saved beside a model.
     """
     lines = valid_lines(rating_lines(spark, data_dir)).select("split", "user_id", "business_id", "rating")
-    users = profiles.user_profiles(spark, data_dir)
-    businesses = features.business_profile_features(profiles.business_profiles(spark, data_dir))
+    users = profiles.user_profiles(spark, data_dir, columns=features.USER_INPUTS)
+    businesses = profiles.business_profiles(spark, data_dir, columns=features.BUSINESS_INPUTS)
+    businesses = features.business_profile_features(businesses)
     if defaults is None:
         defaults = features.default_means(
             features.active_profiles(users, lines, "user_id"),

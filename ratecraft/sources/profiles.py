@@ -138,15 +138,24 @@ def one_row_per_id(lines: DataFrame, key: str, check: bool = True, count_as: str
     return grouped.select(key, *[F.col(f"_lo.{c}").alias(c) for c in others], *counted)
 
 
-def business_profiles(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """One typed row per business with ``attributes`` parsed into a map."""
-    rows = one_row_per_id(read_business_lines(spark, data_dir), "business_id", check)
+def business_profiles(
+    spark: SparkSession, data_dir: str, check: bool = True, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """One typed row per business with ``attributes`` parsed into a map.
+
+    ``columns`` names the columns to read, ``attributes`` among them; others are neither read nor compared.
+    """
+    lines = read_business_lines(spark, data_dir)
+    rows = one_row_per_id(lines.select("business_id", *columns) if columns else lines, "business_id", check)
     return rows.withColumn("attributes", parse_attributes(F.col("attributes")))
 
 
-def user_profiles(spark: SparkSession, data_dir: str, check: bool = True) -> DataFrame:
-    """One typed row per user."""
-    return one_row_per_id(read_user_lines(spark, data_dir), "user_id", check)
+def user_profiles(
+    spark: SparkSession, data_dir: str, check: bool = True, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """One typed row per user; ``columns`` names those to read, others are neither read nor compared."""
+    lines = read_user_lines(spark, data_dir)
+    return one_row_per_id(lines.select("user_id", *columns) if columns else lines, "user_id", check)
 
 
 def friend_count(friends: Column) -> Column:
