@@ -15,115 +15,59 @@ its neighbours, and its checkpoints are decoded side by side through one table.
 
 from __future__ import annotations
 
-import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ratecraft.llm.byte_pairs import BytePairs
 from ratecraft.llm.common import read_table, tokenizer_file, whole_texts
 from ratecraft.session import run_dir, written
 
 LONGEST_CODE = 16
 CHECKPOINT_TOKENS = 512
 TOKENS_AT_ONCE = 1 << 20
-REMEMBERED_WORDS = 700_000
-LONGEST_REMEMBERED = 64
-WORDS_WITH_SPACE = re.compile(r"\s*\S+|\s+")
-INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the tokenizer
 
 
-#: How byte-level vocabularies cut a text before merging.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: The printable character that stands for each byte in such vocabularies: itself, or the next one from 256 on.
-PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-BYTE_MARKS = {b: b for b in PRINTABLE} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+class TextTokenizer:
+    """Ids as the tokenizers library gives them, by the ranks of its byte-level vocabulary.
 
-
-class PieceCache(dict):
-    """Maps a piece to its ids, as little-endian 32-bit bytes, by the merges of a tokenizer's model."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.model = tokenizer.model
-
-    def __missing__(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_MARKS))
-        found = struct.pack(f"<{len(tokens)}I", *(token.id for token in tokens))
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[piece] = found
-        return found
-
-
-class WordCache(dict):
-    """Maps a word to the ids of ``prefix + word``, as little-endian 32-bit bytes."""
-
-    def __init__(self, pieces: PieceCache, prefix: str):
-        super().__init__()
-        self.pieces, self.prefix = pieces, prefix
-
-    def __missing__(self, word: str) -> bytes:
-        found = b"".join(map(self.pieces.__getitem__, PIECES.findall(self.prefix + word)))
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-
-class WordTokenizer:
-    """A byte-level tokenizer of the tokenizers library that remembers words.
-
-    Its split pattern starts a new token group where a space follows a
-    character that is none, so words can be encoded apart.  Texts that hold an
-    added token, such as an end marker, go to the library whole.  One whole text
-    of every batch is compared with the library's answer.
+    Merging by ranks takes a quarter of the library's time.  Texts that hold an
+    added token, such as an end marker, go to the library, and so does a batch
+    of which one whole text, compared every time, comes out otherwise.
     """
 
     def __init__(self, vocabulary: bytes):
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        #: A text with one of these can't be cut into words.
-        self.whole = [*INFORMATION_SEPARATORS, *(token.content for token in added)]
+        self.library = Tokenizer.from_str(vocabulary.decode())
+        self.byte_pairs = BytePairs(vocabulary)
+        self.added = [token.content for token in self.library.get_added_tokens_decoder().values()]
         #: The narrowest integers that hold every id.
-        self.stored = ">u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else ">u4"
-        pieces = PieceCache(self.tokenizer)
-        self.first, self.spaced = WordCache(pieces, ""), WordCache(pieces, " ")
-
-    def _library_ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def _text_ids(self, text: str) -> bytes:
-        if any(mark in text for mark in self.whole):
-            return self._library_ids(text)
-        if "  " not in text:
-            first, *words = text.split(" ")
-            return self.first[first] + b"".join(map(self.spaced.__getitem__, words))
-        words = WORDS_WITH_SPACE.findall(text)
-        return b"".join(self.spaced[w[1:]] if w[0] == " " else self.first[w] for w in words)
+        self.stored = ">u2" if max(self.library.get_vocab().values()) < 1 << 16 else ">u4"
+
+    def _library_ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    def _text_ids(self, text: str) -> np.ndarray:
+        return self._library_ids(text) if any(mark in text for mark in self.added) else self.byte_pairs.encode(text)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         encoded = [self._text_ids(text) for text in texts]
         if texts:
             probe = min(range(len(texts)), key=lambda i: abs(len(texts[i]) - 1000))
-            if encoded[probe] != self._library_ids(texts[probe]):
-                raise ValueError("this vocabulary joins tokens over word borders")
-        return [np.frombuffer(ids, dtype="<u4") for ids in encoded]
+            if not np.array_equal(encoded[probe], self._library_ids(texts[probe])):
+                return [self._library_ids(text) for text in texts]
+        return encoded
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(vocabulary: bytes) -> WordTokenizer:
-    """One tokenizer per Python worker, so later batches profit from known words."""
-    return WordTokenizer(vocabulary)
+def text_tokenizer(vocabulary: bytes) -> TextTokenizer:
+    """One tokenizer per Python worker and vocabulary."""
+    return TextTokenizer(vocabulary)
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -231,7 +175,7 @@ def token_ids(documents: DataFrame, vocabulary: bytes, end_id: int) -> DataFrame
     """(doc_id, ids) of every text, ``end_id`` last; ids lie as big-endian integers, so their bytes sort as they do."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = word_tokenizer(vocabulary), np.array([end_id], dtype="<u4")
+        tokenizer, end = text_tokenizer(vocabulary), np.array([end_id], dtype="<u4")
         for batch in batches:
             ids = [np.append(found, end).astype(tokenizer.stored).tobytes() for found in tokenizer.encode(whole_texts(batch.column(1)))]
             yield pa.record_batch({"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())})
@@ -264,7 +208,7 @@ def write_token_archive(documents: DataFrame, vocabulary: bytes, end_id: int, pa
     Texts are tokenised once: their ids are written as a table, which is
     counted and then coded.
     """
-    spark, stored = documents.sparkSession, word_tokenizer(vocabulary).stored
+    spark, stored = documents.sparkSession, text_tokenizer(vocabulary).stored
     tokenised = written(token_ids(documents, vocabulary, end_id), "token-ids")
     counted = token_counts(tokenised, stored).toPandas()  # one row per vocabulary entry at most
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, dtype=np.int64)

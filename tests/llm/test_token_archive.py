@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from ratecraft.llm.common import tokenizer_file
 from ratecraft.llm.token_archive import (
     Decoder,
-    WordTokenizer,
+    TextTokenizer,
     archived_token_digests,
     canonical_codes,
     code_lengths,
@@ -54,17 +54,23 @@ def test_bits_round_trip_over_checkpoints():
     assert all((a == b).all() and len(a) == len(b) for a, b in zip(found, blocks))
 
 
-def test_words_are_encoded_as_in_their_texts():
+def test_texts_are_encoded_as_by_the_library():
     vocabulary = tokenizer_file("byte_bpe_50k.json")
     library = Tokenizer.from_str(vocabulary.decode())
     texts = made_up_texts() + ["a\x1c b\x1f  c", "it's  we'll 'd", "\n  x \n   y", "<|endoftext|> a", "a   b　 c"]
-    found = [ids.tolist() for ids in WordTokenizer(vocabulary).encode(texts)]
+    found = [ids.tolist() for ids in TextTokenizer(vocabulary).encode(texts)]
     assert found == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_a_batch_that_comes_out_otherwise_goes_to_the_library(monkeypatch):
+    tokenizer = TextTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    monkeypatch.setattr(tokenizer.byte_pairs, "encode", lambda text: np.zeros(1, dtype=np.uint32))
+    assert [ids.tolist() for ids in tokenizer.encode(["one", "two"])] == [[505], [11545]]
+
+
 def test_an_end_marker_inside_a_text_is_one_token():
     texts = ["one<|endoftext|>two", "plain words " * 80]  # the second is nearer to the length that is compared
-    marked, _ = WordTokenizer(tokenizer_file("byte_bpe_50k.json")).encode(texts)
+    marked, _ = TextTokenizer(tokenizer_file("byte_bpe_50k.json")).encode(texts)
     assert marked.tolist() == [505, 50256, 11545]
 
 
