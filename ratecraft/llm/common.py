@@ -33,3 +33,21 @@ def whole_texts(column: pa.Array) -> list[str]:
 def hex_digest(column) -> F.Column:
     """Lower-case SHA-256 of a text column in UTF-8."""
     return F.sha2(column.cast("binary"), 256)
+
+
+#: What this Python worker holds for the operator that ran last; workers outlive a stage.
+_held: dict[tuple, object] = {}
+
+
+def held_by_worker(build, *arguments):
+    """``build(*arguments)``, kept for later batches until another operator of this worker needs room."""
+    key = (build.__name__, *arguments)
+    if key not in _held:
+        _held.clear()
+        _held[key] = build(*arguments)
+    return _held[key]
+
+
+def release_held() -> None:
+    """Lets go of what earlier operators left in this Python worker."""
+    _held.clear()

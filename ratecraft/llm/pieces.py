@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.common import hex_digest, read_table, tokenizer_file, whole_texts
+from ratecraft.llm.common import held_by_worker, hex_digest, read_table, tokenizer_file, whole_texts
 
 SPACE = "▁"  # stands for a space inside pieces
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -117,12 +116,6 @@ class PieceEncoder(dict):
         return [np.frombuffer(ids, dtype="<u4") for ids in encoded]
 
 
-@lru_cache(maxsize=2)
-def piece_encoder(model: bytes) -> PieceEncoder:
-    """One encoder per Python worker and model, so later batches profit from known chunks."""
-    return PieceEncoder(model)
-
-
 def pieces_column(model: bytes, end_id: bool = True):
     """Column function: text to a struct of its ``ids`` and the text ``decoded`` from them.
 
@@ -131,7 +124,7 @@ def pieces_column(model: bytes, end_id: bool = True):
 
     @F.arrow_udf("ids array<int>, decoded string")
     def encode_and_decode(texts: pa.Array) -> pa.Array:
-        encoder = piece_encoder(model)
+        encoder = held_by_worker(PieceEncoder, model)  # later batches profit from known chunks
         end = np.array([encoder.library.eos_id()] if end_id else [], dtype="<u4")
         ids = [np.concatenate([found, end]) for found in encoder.encode(whole_texts(texts))]
         decoded = [encoder.library.decode(found.tolist()) for found in ids]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.common import read_table, whole_texts
+from ratecraft.llm.common import read_table, release_held, whole_texts
 from ratecraft.llm.components import connected_components
 from ratecraft.session import written
 
@@ -52,6 +52,7 @@ def fingerprint_column(shingle_words: int = 3, seed: int = 42):
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
+        release_held()
         found = [text_fingerprint(text, shingle_words, seed) for text in whole_texts(texts)]
         return pa.array(np.array(found, dtype=np.uint64).view(np.int64))
 
@@ -182,8 +183,9 @@ def fingerprint_links(
 
 
 def _marked_and_grouped(documents: DataFrame, shingle_words: int, max_distance: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """(doc_id, fingerprint) of every row, and (fingerprint, first, component): its smallest doc_id and its group."""
-    marked = documents.select("doc_id", fingerprint_column(shingle_words, seed)("text").alias("fingerprint"))
+    """(doc_id, text_hash, fingerprint) of every row, and (fingerprint, first, component): its smallest doc_id and its group."""
+    fingerprint = fingerprint_column(shingle_words, seed)("text").alias("fingerprint")
+    marked = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint)
     marked = written(marked, "fingerprints")
     firsts = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     components = connected_components(fingerprint_links(firsts, max_distance))
@@ -214,13 +216,18 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     rows that share a doc_id but are no near copies are judged apart.  Rows
     with a null doc_id can't be told apart and all stay.
     """
-    _, firsts = _marked_and_grouped(documents, shingle_words, max_distance, seed)
+    marked, firsts = _marked_and_grouped(documents, shingle_words, max_distance, seed)
     leaders = firsts.filter("first is not null").groupBy("component").agg(F.min(F.struct("first", "fingerprint")).alias("leader"))
-    leaders = leaders.select(F.col("leader.first").alias("doc_id"), F.col("leader.fingerprint").alias("leader_fingerprint"))
-    kept = documents.filter("doc_id is not null")
-    kept = kept.withColumn("leader_fingerprint", fingerprint_column(shingle_words, seed)("text"))
-    kept = kept.join(leaders, ["doc_id", "leader_fingerprint"], "left_semi").dropDuplicates(["doc_id", "leader_fingerprint"])
-    return kept.select(documents.columns).union(documents.filter("doc_id is null"))
+    leaders = leaders.select(F.col("leader.first").alias("doc_id"), F.col("leader.fingerprint").alias("fingerprint"))
+    # Survivors are named by id and text hash in a narrow table, so whole rows are only looked up.
+    named = marked.join(leaders, ["doc_id", "fingerprint"]).groupBy("doc_id", "fingerprint", "text_hash").agg(F.count("*").alias("rows"))
+    named = named.groupBy("doc_id", "fingerprint").agg(F.min(F.struct("text_hash", "rows")).alias("kept"))
+    named = written(named.select("doc_id", F.col("kept.text_hash").alias("__text_hash"), F.col("kept.rows").alias("rows")), "survivors")
+    hashed, key = documents.withColumn("__text_hash", F.xxhash64("text")), ["doc_id", "__text_hash"]
+    single = hashed.join(named.filter("rows = 1"), key, "left_semi")
+    repeated = hashed.join(named.filter("rows > 1"), key, "left_semi").dropDuplicates(key)
+    kept = single.union(repeated).select(documents.columns)
+    return kept.union(documents.filter("doc_id is null"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.common import read_table, whole_texts
+from ratecraft.llm.common import held_by_worker, read_table, whole_texts
 from ratecraft.session import written
 
 PART_LENGTHS = (4, 5)
@@ -42,9 +41,8 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
-@lru_cache(maxsize=4)
 def _part_finder(parts: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton | None:
-    """Finds (part, number) pairs; one automaton per Python worker and model."""
+    """Finds (part, number) pairs."""
     if not parts:
         return None
     finder = ahocorasick.Automaton()
@@ -62,7 +60,7 @@ def spaced_words(text: str) -> tuple[str, int]:
 
 def found_parts(parts: tuple[tuple[str, float], ...], text: str) -> Iterator[tuple[int, int, float]]:
     """Start and end of the word around every part in a text of ``spaced_words``, and the part's number."""
-    finder, start, end = _part_finder(parts), 0, 0
+    finder, start, end = held_by_worker(_part_finder, parts), 0, 0
     for last, (size, number) in finder.iter(text) if finder else ():
         first = last + 1 - size
         if first >= end:  # parts come in the order of their ends, so words only move on
