@@ -23,6 +23,7 @@ from ratecraft.llm.common import held_by_worker, hex_digest, read_table, tokeniz
 
 SPACE = "▁"  # stands for a space inside pieces
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
+TEXTS_AT_ONCE = 256
 REMEMBERED_CHUNKS = 400_000
 LONGEST_REMEMBERED = 64
 
@@ -122,18 +123,21 @@ def pieces_column(model: bytes, end_id: bool = True):
     A null text counts as empty.  ``end_id`` appends the model's end id.
     """
 
-    @F.arrow_udf("ids array<int>, decoded string")
-    def encode_and_decode(texts: pa.Array) -> pa.Array:
-        encoder = held_by_worker(PieceEncoder, model)  # later batches profit from known chunks
+    def encoded(encoder: PieceEncoder, texts: list[str]) -> pa.StructArray:
         end = np.array([encoder.library.eos_id()] if end_id else [], dtype="<u4")
-        ids = [np.concatenate([found, end]) for found in encoder.encode(whole_texts(texts))]
+        ids = [np.concatenate([found, end]) for found in encoder.encode(texts)]
         decoded = [encoder.library.decode(found.tolist()) for found in ids]
         offsets = np.cumsum([0] + [len(found) for found in ids], dtype=np.int32)
         values = np.concatenate(ids or [end]).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(decoded, pa.string())],
-            ["ids", "decoded"],
-        )
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        encoder = held_by_worker(PieceEncoder, model)  # later batches profit from known chunks
+        # A batch may hold thousands of texts; only the finished arrays of all of them are kept.
+        starts = range(0, max(len(texts), 1), TEXTS_AT_ONCE)
+        return pa.concat_arrays([encoded(encoder, whole_texts(texts.slice(start, TEXTS_AT_ONCE))) for start in starts])
 
     return encode_and_decode
 
