@@ -1,10 +1,9 @@
 """Running per-key summaries kept current as training lines stream in.
 
-Means keep one running count and sum per key in Spark's state store; each
-micro-batch emits only the keys it changed into a changelog (see
-:mod:`ratecraft.streaming.common`).  Daily counts need no state: every batch
-writes its own counts and sums, which add up to the table however late a line
-arrives.
+Means are running counts and sums per key (see :mod:`ratecraft.streaming.sums`):
+each micro-batch adds its own, and at the end of a run the table is compacted to
+one row per key.  Daily counts are kept per batch and add up to the table
+however late a line arrives.
 """
 
 from __future__ import annotations
@@ -20,19 +19,9 @@ from ratecraft.plans.cf import ITEM_MEAN_RATING_SQL, USER_MEAN_RATING_SQL
 from ratecraft.plans.sql_common import RATING_CTES
 from ratecraft.session import run_dir
 from ratecraft.sources.ratings import TRAIN, valid_lines
-from ratecraft.streaming.common import batch_sink, changelog_sink, latest_per_key, run_to_end, write_batch
+from ratecraft.streaming.common import batch_sink, run_to_end, write_batch
 from ratecraft.streaming.ingest import rating_stream
-
-_MEANS_SCHEMA = {
-    key: T.StructType(
-        [
-            T.StructField(key, T.StringType()),
-            T.StructField("n_ratings", T.LongType()),
-            T.StructField("mean_rating", T.DoubleType()),
-        ]
-    )
-    for key in ("business_id", "user_id")
-}
+from ratecraft.streaming.sums import RunningSums, SumTable
 
 _DAILY_SCHEMA = T.StructType(
     [
@@ -51,12 +40,14 @@ def _train_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_means(spark: SparkSession, data_dir: str, key: str, output_dir: str | None = None) -> DataFrame:
     """Keep count and mean rating per ``key`` current; return the current table."""
     output_dir = output_dir or run_dir(spark, f"running_means_{key}")
-    agg = _train_stream(spark, data_dir).groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_ratings"), (F.sum("rating") / F.count(F.lit(1))).alias("mean_rating")
-    )
-    root = os.path.join(output_dir, "changelog")
-    run_to_end(changelog_sink(agg, root, os.path.join(output_dir, "_checkpoint")))
-    return latest_per_key(spark, root, [key], _MEANS_SCHEMA[key])
+    means = RunningSums(spark, os.path.join(output_dir, "means"), {key: SumTable((key,), ("n", "stars"))})
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        means.add(batch_id, lambda _: {key: batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))})
+
+    run_to_end(batch_sink(_train_stream(spark, data_dir), os.path.join(output_dir, "_checkpoint"), add))
+    means.compact()
+    return means.current(key).select(key, F.col("n").alias("n_ratings"), (F.col("stars") / F.col("n")).alias("mean_rating"))
 
 
 def stream_item_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

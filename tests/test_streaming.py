@@ -21,6 +21,11 @@ from tests.conftest import data_dir
 SOURCE = "odd"
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr("ratecraft.streaming.common.BATCH_BYTES", 1)
+
+
 def land(folder: str, target: str, name: str, n_files: int, start: int = 0, stop: int | None = None):
     """Write export ``name`` as ``n_files`` files in stored (arrival) order; return file paths."""
     table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
