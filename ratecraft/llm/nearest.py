@@ -164,18 +164,22 @@ def nearest_vectors(
         """The best k + 1 of one part of a leaf for every query that visits it."""
         if not len(queries) or not len(answers):
             return pa.table({"query": pa.array([], pa.int64()), "answer": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        answers = answers.sort_by("least")
         asked, stored = (_matrix(side["embedding"].combine_chunks()) for side in (queries, answers))
         keys, best, scores = answers["key"].to_numpy(), [], []
         for start in range(0, len(asked), QUERIES_AT_ONCE):
             products = asked[start : start + QUERIES_AT_ONCE] @ stored.T
             wanted = min(k + 1, len(keys))
-            nearest = np.argpartition(-products, wanted - 1, axis=1)[:, :wanted]
+            last = -np.partition(-products, wanted - 1, axis=1)[:, wanted - 1, None]
+            above, ties = products > last, products == last
+            ties &= np.cumsum(ties, axis=1) <= wanted - above.sum(axis=1, keepdims=True)
+            nearest = np.nonzero(above | ties)[1].reshape(-1, wanted)  # of equal scores, those with smaller ids
             best.append(keys[nearest].ravel())
             scores.append(np.take_along_axis(products, nearest, axis=1).ravel())
         found = np.repeat(queries["key"].to_numpy(), min(k + 1, len(keys)))
         return pa.table({"query": found, "answer": np.concatenate(best), "score": np.concatenate(scores)})
 
-    filed = written(distinct.select("key", "embedding", F.explode(leaves("embedding")).alias("leaf")), "filed-vectors")
+    filed = written(distinct.select("key", F.col("ids")[0].alias("least"), "embedding", F.explode(leaves("embedding")).alias("leaf")), "filed-vectors")
     parts = filed.groupBy("leaf").agg(F.ceil(F.count("*") / part_rows).alias("parts"))  # one row per leaf
     answers = filed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod("key", "parts"))
     answers = answers.drop("parts").withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
@@ -188,9 +192,9 @@ def nearest_vectors(
     found = queries.groupBy(*cell).cogroup(answers.groupBy(*cell))
     found = found.applyInArrow(compare, "query long, answer long, score double")
     found = found.groupBy("query", "answer").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "answer")
-    found = found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
     found = found.join(distinct.select(F.col("key").alias("answer"), "ids"), "answer")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("ids")[0])
+    found = found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
     asking = asking.select("query_id", F.xxhash64("embedding").alias("query"))
     found = asking.join(found, "query").select("query_id", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -43,3 +43,13 @@ def test_copies_odd_vectors_and_few_rows(spark):
         60: [41, *range(19)],
     }
     assert nearest_vectors(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_ties_between_different_vectors_go_to_smaller_ids(spark):
+    matrix = np.random.default_rng(2).integers(0, 2, (400, 9)).astype(float)
+    matrix[matrix.sum(axis=1) == 0, 0] = 1
+    ids = [int(i) for i in np.random.default_rng(3).permutation(400)]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, matrix)], "vec_id long, embedding array<float>")
+    found = nearest_vectors(vectors, F.col("vec_id") % 20 == 0, searched_share=1.0, part_rows=50).orderBy("query_id", "rank").collect()
+    want = brute_force(ids, matrix, [at for at, i in enumerate(ids) if i % 20 == 0])
+    assert {q: [r.vec_id for r in found if r.query_id == q] for q in want} == want
