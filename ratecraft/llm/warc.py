@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.common import read_table
-from ratecraft.session import run_dir
+from ratecraft.session import run_dir, written
 
 CHUNK_BYTES = 1 << 20
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
@@ -60,11 +60,22 @@ def with_revisits(described: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Of equal payloads of ``least_bytes`` or more, the smallest page_id is the
     response and the others revisit it; shorter ones are all responses.  Rows
-    that repeat that page_id are responses too.
+    that repeat that page_id are responses too.  Payloads that make up over a
+    thousandth of all rows, so fewer than a thousand of them, are looked up in
+    a broadcast table, and their rows are spread over all tasks.
     """
-    first = described.groupBy("size", "digest").agg(F.min("page_id").alias("first"))
-    first = first.withColumnsRenamed({"size": "__size", "digest": "__digest"})
-    rows = described.join(first, (F.col("size") == F.col("__size")) & (F.col("digest") == F.col("__digest")))
+    copies = described.groupBy(F.col("size").alias("__size"), F.col("digest").alias("__digest"))
+    copies = written(copies.agg(F.min("page_id").alias("first"), F.count("*").alias("rows")), "payload-copies")
+    total = copies.agg(F.sum("rows")).first()[0] or 0
+    frequent = copies.filter(F.col("rows") * 1000 > total).select(
+        F.col("__size").alias("__frequent_size"), F.col("__digest").alias("__frequent"), F.col("first").alias("__frequent_first")
+    )
+    same = (F.col("size") == F.col("__frequent_size")) & (F.col("digest") == F.col("__frequent"))
+    rows = described.join(F.broadcast(frequent), same, "left")
+    spread = F.concat_ws(":", "digest", F.xxhash64("page_id", "url").cast("string"))  # equals no digest
+    rows = rows.withColumn("__key", F.when(F.col("__frequent").isNull(), F.col("digest")).otherwise(spread))
+    rows = rows.join(copies, (F.col("size") == F.col("__size")) & (F.col("__key") == F.col("__digest")), "left")
+    rows = rows.withColumn("first", F.coalesce("__frequent_first", "first"))
     revisit = (F.col("size") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first"))
     revisit = F.coalesce(revisit & F.col("first").isNotNull(), F.lit(False))
     return rows.select(

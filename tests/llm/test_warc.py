@@ -34,6 +34,17 @@ def test_short_payloads_are_never_revisits(spark):
     assert {r.record_type for r in with_revisits(described_pages(pages), 3).collect()} == {"response"}
 
 
+def test_one_payload_on_most_pages(spark):
+    rows = [(i, "u", "same" if i % 5 else f"page {i // 10}") for i in range(3, 6000)] + [(None, "u", "same")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    first: dict[str, int] = {}
+    for page_id, _, html in rows[:-1]:
+        first.setdefault(html, page_id)
+    found = with_revisits(described_pages(pages)).select("page_id", "record_type", "refers_to").collect()
+    want = {i: ("response", None) if first[html] == i else ("revisit", first[html]) for i, _, html in rows}
+    assert len(found) == len(rows) and {r.page_id: (r.record_type, r.refers_to) for r in found} == want
+
+
 def test_all_pages_and_an_empty_table(spark, scratch):
     folder = data_dir("sf0.01")
     pages = spark.read.parquet(f"{folder}/pages.parquet")
