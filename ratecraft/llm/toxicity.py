@@ -1,13 +1,13 @@
-"""Toxicity scores from class-conditional Kneser-Ney models of word parts.
-
-Expressions are word parts of four and five characters, word borders included,
-so inflected and joined forms of an insult are recognised.  Either class has
-its own discounted counts; what the discount takes away is given back by the
-number of different words that hold the expression, counted over all documents,
-labelled or not.  A rare expression therefore looks alike to both classes, and only
-expressions that clearly lean to the toxic class add to a text.  Their
-log-likelihood ratios are normalised by the text's length and turned into a
-probability on labelled rows that the counts have not seen.
+"""Toxicity scores from two class-conditional Kneser-Ney models.
+
+Expressions are word parts of five characters, word borders included, so
+inflected and joined forms of an insult are recognised.  The toxic and the
+ordinary model each have their own discounted counts; what the discount takes
+away is dealt out by the number of different words that hold an expression,
+counted over all documents, labelled or not.  Expressions that both classes
+use alike have one shared likelihood, which the comparison cancels.  A text's
+two log-likelihoods are normalised by its length, and their difference is
+turned into a probability on labelled texts that the counts have not seen.
 """
 
 from __future__ import annotations
@@ -26,28 +26,28 @@ from pyspark.sql import functions as F
 from ratecraft.llm.common import held_by_worker, read_table, whole_texts
 from ratecraft.session import written
 
-PART_LENGTHS = (4, 5)
+PART_LENGTH = 5
 DISCOUNT = 0.75
-BACKOFF = 5.0
-LEAST_RATIO = 2.5
+LEAST_SURPRISE = 15.0  # log-likelihood-ratio statistic; chance alone exceeds it once in about 10,000 expressions
+LEAST_RATIO = math.log(2)
 FOLDS = 5  # one of them fits the probability, the others the counts
 
 
 class ToxicityModel(NamedTuple):
-    """Log-likelihood ratios of toxic expressions, and the line from evidence to log-odds."""
+    """Both log-likelihoods of the expressions that tell the classes apart, and the line from their difference to log-odds."""
 
-    ratios: tuple[tuple[str, float], ...]
+    likelihoods: tuple[tuple[str, tuple[float, float]], ...]
     slope: float
     intercept: float
 
 
-def _part_finder(parts: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton | None:
-    """Finds (part, number) pairs."""
+def _part_finder(parts: tuple[tuple[str, object], ...]) -> ahocorasick.Automaton | None:
+    """Finds parts and gives what each stands for."""
     if not parts:
         return None
     finder = ahocorasick.Automaton()
-    for part, number in parts:
-        finder.add_word(part, (len(part), number))
+    for part, meaning in parts:
+        finder.add_word(part, meaning)
     finder.make_automaton()
     return finder
 
@@ -58,23 +58,28 @@ def spaced_words(text: str) -> tuple[str, int]:
     return f" {' '.join(words)} ", len(words)
 
 
-def found_parts(parts: tuple[tuple[str, float], ...], text: str) -> Iterator[tuple[int, int, float]]:
-    """Start and end of the word around every part in a text of ``spaced_words``, and the part's number."""
-    finder, start, end = held_by_worker(_part_finder, parts), 0, 0
-    for last, (size, number) in finder.iter(text) if finder else ():
-        first = last + 1 - size
-        if first >= end:  # parts come in the order of their ends, so words only move on
-            start, end = text.rfind(" ", end, first + 1), text.find(" ", first + 1)
-        yield start + 1, end, number
+def word_parts(text: str) -> set[str]:
+    """Different expressions of a text."""
+    words = {f" {word} " for word in text.lower().split()}
+    return {word[at : at + PART_LENGTH] for word in words for at in range(len(word) - PART_LENGTH + 1)}
 
 
-def text_evidence(model: ToxicityModel, text: str) -> float:
-    """Sum of each word's largest ratio, over the square root of the number of words."""
+def log_likelihoods(model: ToxicityModel, text: str) -> tuple[float, float]:
+    """Toxic and ordinary log-likelihood of a text, over the square root of its number of words.
+
+    Expressions with one shared likelihood are left out of both.
+    """
     text, count = spaced_words(text)
-    best: dict[int, float] = {}
-    for start, _, ratio in found_parts(model.ratios, text):
-        best[start] = max(best.get(start, 0.0), ratio)
-    return sum(best.values()) / math.sqrt(count or 1)
+    finder, toxic, ordinary = held_by_worker(_part_finder, model.likelihoods), 0.0, 0.0
+    for _, (in_toxic, in_ordinary) in finder.iter(text) if finder else ():
+        toxic += in_toxic
+        ordinary += in_ordinary
+    return toxic / math.sqrt(count or 1), ordinary / math.sqrt(count or 1)
+
+
+def text_evidence(model: ToxicityModel, text: str) -> float:
+    toxic, ordinary = log_likelihoods(model, text)
+    return toxic - ordinary
 
 
 def text_score(model: ToxicityModel, text: str) -> float:
@@ -92,21 +97,21 @@ def toxicity_column(model: ToxicityModel):
     return toxicity
 
 
-def labelled_counts(labelled: DataFrame) -> DataFrame:
-    """(part, toxic, plain, known_words) over the words of ``labelled`` (text, toxic), and both totals on every row."""
-    words = labelled.select("toxic", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word != ''")
-    words = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("plain"))
-    totals = words.agg(F.sum("toxic").alias("all_toxic"), F.sum("plain").alias("all_plain"))
-    bordered = F.concat(F.lit(" "), "word", F.lit(" "))
-    part = lambda size: lambda start: F.substring(bordered, start, F.lit(size))
-    lists = [
-        F.when(F.length(bordered) >= size, F.transform(F.sequence(F.lit(1), F.length(bordered) - size + 1), part(size)))
-        .otherwise(F.array().cast("array<string>"))
-        for size in PART_LENGTHS
-    ]
-    counts = words.select("toxic", "plain", F.explode(F.array_distinct(F.concat(*lists))).alias("part"))
-    counts = counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"), F.count("*").alias("known_words"))
-    return counts.crossJoin(F.broadcast(totals))
+def class_counts(labelled: DataFrame) -> DataFrame:
+    """(part, toxic, ordinary): how many texts of each class of ``labelled`` (text, toxic) hold an expression."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: dict[str, list[int]] = {}
+            for text, toxic in zip(whole_texts(batch.column(0)), batch.column(1).to_pylist()):
+                for part in word_parts(text):
+                    counts.setdefault(part, [0, 0])[toxic] += 1
+            ordinary, toxic = zip(*counts.values()) if counts else ((), ())
+            columns = [pa.array(list(counts), pa.string()), pa.array(toxic, pa.int64()), pa.array(ordinary, pa.int64())]
+            yield pa.record_batch(columns, ["part", "toxic", "ordinary"])
+
+    counts = labelled.select("text", "toxic").mapInArrow(count, "part string, toxic long, ordinary long")
+    return counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
 def holding_words(corpus: DataFrame, parts: list[str]) -> DataFrame:
@@ -114,38 +119,57 @@ def holding_words(corpus: DataFrame, parts: list[str]) -> DataFrame:
     numbered = tuple((part, number) for number, part in enumerate(parts))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = held_by_worker(_part_finder, numbered)
         for batch in batches:
             found = set()
-            for text in whole_texts(batch.column(0)):
+            for text in whole_texts(batch.column(0)) if finder else ():
                 text, _ = spaced_words(text)
-                found.update((number, text[start:end]) for start, end, number in found_parts(numbered, text))
+                for last, number in finder.iter(text):
+                    inside = last + 2 - PART_LENGTH  # the part's first character may be the space before its word
+                    found.add((number, text[text.rfind(" ", 0, inside) + 1 : text.find(" ", inside)]))
             if found:
                 numbers, words = zip(*found)
-                yield pa.record_batch({"part": [parts[number] for number in numbers], "word": [hash_of(word) for word in words]})
+                hashes = [xxhash.xxh64_intdigest(word) >> 1 for word in words]
+                yield pa.record_batch({"part": [parts[number] for number in numbers], "word": hashes})
 
-    hash_of = lambda word: xxhash.xxh64_intdigest(word) >> 1
     held = corpus.select("text").mapInArrow(find, "part string, word long").distinct()
     return held.groupBy("part").agg(F.count("*").alias("words"))
 
 
-def expression_ratios(labelled: DataFrame, corpus: DataFrame) -> DataFrame:
-    """(part, ratio) of the expressions of ``labelled`` (text, toxic) that lean to the toxic class.
+def expression_likelihoods(labelled: DataFrame, corpus: DataFrame) -> DataFrame:
+    """(part, in_toxic, in_ordinary): log-likelihoods of the expressions that the two classes use differently.
 
-    The backoff is shared by both classes.  Labelled words decide which
-    expressions lean clearly; how the backoff is dealt out among these follows
-    the number of different words of ``corpus`` (text) that hold each of them.
+    Both classes share the backoff: its weight follows from the discount, and
+    among these expressions it is dealt out by the number of different words
+    of ``corpus`` (text) that hold each of them.
     """
-    total = F.col("all_toxic") + F.col("all_plain")
-    discounted = lambda count: F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / F.greatest(f"all_{count}", F.lit(1))
-    ratio = lambda shared: F.log((discounted("toxic") + shared) / (discounted("plain") + shared))
-    leaning = labelled_counts(labelled).filter(ratio(BACKOFF * F.sqrt("known_words") / total) > LEAST_RATIO)
-    leaning = written(leaning, "leaning-expressions")
-    parts = sorted(row.part for row in leaning.select("part").collect())
-    counts = leaning.join(holding_words(corpus, parts), "part", "left")
-    counts = written(counts.withColumn("words", F.coalesce("words", "known_words")), "expression-counts")
-    scale = counts.agg((F.sum(F.sqrt("known_words")) / F.sum(F.sqrt("words"))).alias("scale"))
-    shared = BACKOFF * F.col("scale") * F.sqrt("words") / total
-    return counts.crossJoin(F.broadcast(scale)).select("part", ratio(shared).alias("ratio"))
+    texts = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).first()
+    all_toxic, all_ordinary = max(texts.toxic or 0, 1), max(texts.ordinary or 0, 1)
+    counts = written(class_counts(labelled), "class-counts")
+    both = F.col("toxic") + F.col("ordinary")
+    kinds, total = counts.agg(F.count("*"), F.sum(both)).first()
+    weight = DISCOUNT * kinds / (total or 1)
+
+    def surprise(count: str, expected: F.Column) -> F.Column:
+        return F.when(F.col(count) > 0, 2 * F.col(count) * F.log(F.col(count) / expected)).otherwise(0.0)
+
+    def likelihood(count: str, size: int, shared: F.Column) -> F.Column:
+        return F.log(F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / size + weight * shared)
+
+    share = all_toxic / (all_toxic + all_ordinary)
+    pooled = both / (all_toxic + all_ordinary)
+    ratio = likelihood("toxic", all_toxic, pooled) - likelihood("ordinary", all_ordinary, pooled)
+    telling = surprise("toxic", both * share) + surprise("ordinary", both * (1 - share)) > LEAST_SURPRISE
+    telling = written(counts.filter(telling & (F.abs(ratio) > LEAST_RATIO)).withColumn("pooled", pooled), "telling-expressions")
+    parts = sorted(row.part for row in telling.select("part").collect())
+    telling = written(telling.join(holding_words(corpus, parts), "part"), "expression-words")
+    mass, words = telling.agg(F.sum("pooled"), F.sum("words")).first()
+    shared = F.col("words") * ((mass or 0.0) / (words or 1))
+    return telling.select(
+        "part",
+        likelihood("toxic", all_toxic, shared).alias("in_toxic"),
+        likelihood("ordinary", all_ordinary, shared).alias("in_ordinary"),
+    )
 
 
 def _logistic_line(evidence: np.ndarray, toxic: np.ndarray, pull: float = 0.01) -> tuple[float, float]:
@@ -167,22 +191,25 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 50
 
     At most ``max_labelled`` labelled rows are used, picked by a hash of their
     id, which bounds both what is sent to the tasks and the model.  The backoff
-    counts come from all documents.  Rows with a
-    null id, text or label are left out.  Without labelled rows every text
-    scores 0.5.
+    counts come from all documents.  An id with both labels counts as toxic.
+    Rows with a null id, text or label are left out.  Without labelled rows
+    every text scores 0.5.
     """
-    chosen = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropna().dropDuplicates(["doc_id"])
+    chosen = labels.select("doc_id", (F.col("toxic") > 0).cast("long").alias("toxic")).dropna()
+    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     labelled = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
+    labelled = written(labelled, "labelled-texts")
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(FOLDS))
-    ratios = expression_ratios(labelled.filter(fold > 0), documents).orderBy("part").collect()
-    model = ToxicityModel(tuple((row.part, row.ratio) for row in ratios), 0.0, 0.0)
+    rows = expression_likelihoods(labelled.filter(fold > 0), documents).orderBy("part").collect()
+    model = ToxicityModel(tuple((row.part, (row.in_toxic, row.in_ordinary)) for row in rows), 0.0, 0.0)
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
         return pa.array([text_evidence(model, text) for text in whole_texts(texts)], pa.float64())
 
     seen = labelled.filter(fold == 0).select(evidence("text").alias("evidence"), "toxic").toPandas()
+    seen = seen.sort_values(["evidence", "toxic"])  # the same sums in every run
     slope, intercept = _logistic_line(seen["evidence"].to_numpy(float), seen["toxic"].to_numpy(float))
     return model._replace(slope=slope, intercept=intercept)
 
