@@ -64,27 +64,28 @@ def word_parts(text: str) -> set[str]:
     return {word[at : at + PART_LENGTH] for word in words for at in range(len(word) - PART_LENGTH + 1)}
 
 
-def log_likelihoods(model: ToxicityModel, text: str) -> tuple[float, float]:
-    """Toxic and ordinary log-likelihood of a text, over the square root of its number of words.
+def log_likelihoods(model: ToxicityModel, texts: list[str]) -> Iterator[tuple[float, float]]:
+    """Toxic and ordinary log-likelihood of each text, over the square root of its number of words.
 
     Expressions with one shared likelihood are left out of both.
     """
-    text, count = spaced_words(text)
-    finder, toxic, ordinary = held_by_worker(_part_finder, model.likelihoods), 0.0, 0.0
-    for _, (in_toxic, in_ordinary) in finder.iter(text) if finder else ():
-        toxic += in_toxic
-        ordinary += in_ordinary
-    return toxic / math.sqrt(count or 1), ordinary / math.sqrt(count or 1)
+    finder = held_by_worker(_part_finder, model.likelihoods)
+    for text in texts:
+        spaced, count = spaced_words(text)
+        toxic = ordinary = 0.0
+        for _, (in_toxic, in_ordinary) in finder.iter(spaced) if finder else ():
+            toxic += in_toxic
+            ordinary += in_ordinary
+        yield toxic / math.sqrt(count or 1), ordinary / math.sqrt(count or 1)
 
 
-def text_evidence(model: ToxicityModel, text: str) -> float:
-    toxic, ordinary = log_likelihoods(model, text)
-    return toxic - ordinary
+def text_evidence(model: ToxicityModel, texts: list[str]) -> list[float]:
+    return [toxic - ordinary for toxic, ordinary in log_likelihoods(model, texts)]
 
 
-def text_score(model: ToxicityModel, text: str) -> float:
-    odds = model.slope * text_evidence(model, text) + model.intercept
-    return 1 / (1 + math.exp(-max(min(odds, 500.0), -500.0)))
+def text_scores(model: ToxicityModel, texts: list[str]) -> list[float]:
+    odds = (model.slope * evidence + model.intercept for evidence in text_evidence(model, texts))
+    return [1 / (1 + math.exp(-max(min(value, 500.0), -500.0))) for value in odds]
 
 
 def toxicity_column(model: ToxicityModel):
@@ -92,7 +93,7 @@ def toxicity_column(model: ToxicityModel):
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array([text_score(model, text) for text in whole_texts(texts)], pa.float64())
+        return pa.array(text_scores(model, whole_texts(texts)), pa.float64())
 
     return toxicity
 
@@ -206,7 +207,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = 50
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        return pa.array([text_evidence(model, text) for text in whole_texts(texts)], pa.float64())
+        return pa.array(text_evidence(model, whole_texts(texts)), pa.float64())
 
     seen = labelled.filter(fold == 0).select(evidence("text").alias("evidence"), "toxic").toPandas()
     seen = seen.sort_values(["evidence", "toxic"])  # the same sums in every run

@@ -11,7 +11,7 @@ from ratecraft.llm.toxicity import (
     drop_toxic,
     expression_likelihoods,
     fit_toxicity,
-    text_score,
+    text_scores,
     toxicity_column,
     toxicity_scores,
 )
@@ -70,4 +70,4 @@ def test_very_long_texts(spark):
     rows = [(i, "calm words about rivers " * 3 + "grumblefink" * (i % 4 == 0)) for i in range(200)]
     documents = spark.createDataFrame(rows + [(1000, "x" * 2_000_000), (1001, "calm words " * 200_000)], "doc_id long, text string")
     model = fit_toxicity(documents, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int"))
-    assert text_score(model, "x" * 2_000_000) < 0.7 and text_score(model, "calm words " * 200_000) < 0.7
+    assert max(text_scores(model, ["x" * 2_000_000, "calm words " * 200_000])) < 0.7
