@@ -2,12 +2,14 @@
 
 A payload of any size travels as rows (record, chunk number, bytes), so no
 task holds more than a chunk of it, and digests are carried from chunk to
-chunk.  Payloads that were stored before become revisit records.
+chunk.  Payloads that were stored before become revisit records.  Every record
+is a gzip member of its own, so a reader can start at any of them.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import uuid
@@ -22,6 +24,7 @@ from ratecraft.llm.common import read_table
 from ratecraft.session import run_dir, written
 
 CHUNK_BYTES = 1 << 20
+GZIP_LEVEL = 3
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
 CHUNKS = (
     "page_id long, url string, record_type string, refers_to long, chunk int, data binary, "
@@ -126,16 +129,18 @@ def write_warc(chunks: DataFrame, path: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = _open(path)
         store.create_dir(f"{folder}/archives", recursive=True)
-        name, records, out = f"archives/{uuid.uuid4().hex}.warc", 0, None
+        name, records, out = f"archives/{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
             for row in batch.to_pylist():
-                out = out or store.open_output_stream(f"{folder}/{name}")
+                out = out or store.open_output_stream(f"{folder}/{name}", compression=None)
                 if row["chunk"] == 0:
-                    out.write(_record_head(row))
+                    record = gzip.GzipFile(fileobj=out, mode="wb", compresslevel=GZIP_LEVEL, mtime=0)
+                    record.write(_record_head(row))
                     records += 1
-                out.write(row["data"])
+                record.write(row["data"])
                 if row["chunk"] == row["chunks"] - 1:
-                    out.write(b"\r\n\r\n")
+                    record.write(b"\r\n\r\n")
+                    record.close()
         if out:
             out.close()
             yield pa.record_batch({"archive": [name], "records": [records]})
@@ -192,7 +197,8 @@ def read_warc(spark: SparkSession, path: str, rows_at_once: int = 64) -> DataFra
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 held: list[dict] = []
-                with io.BufferedReader(store.open_input_file(f"{folder}/{name}"), CHUNK_BYTES) as source:
+                packed = store.open_input_stream(f"{folder}/{name}", compression=None)
+                with packed, io.BufferedReader(gzip.GzipFile(fileobj=packed), CHUNK_BYTES) as source:
                     for row in archive_chunks(source):
                         held.append(row)
                         if len(held) == rows_at_once:
