@@ -3,11 +3,13 @@
 An item that occurs with at most k edits has, of k + 1 pieces, one that occurs
 unchanged.  One automaton finds the pieces of all items; around each hit the
 edit distance is computed bit-parallel (Myers), a whole item per machine step.
+Items go to the tasks a slice at a time, so a benchmark may be of any size.
 """
 
 from __future__ import annotations
 
-from functools import cache, lru_cache
+from collections.abc import Iterator
+from functools import cache, reduce
 from typing import NamedTuple
 
 import ahocorasick
@@ -15,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.common import read_table, whole_texts
+from ratecraft.llm.common import held_by_worker, read_table, whole_texts
+from ratecraft.session import written
 
 MATCHES = "array<struct<item_id: long, edits: int, position: int>>"
 CHARS_AT_ONCE = 4_000_000
+EXACT_BELOW = 16  # characters; shorter items occur unchanged and as whole words, or not at all
 
 
 def plain(text: str) -> str:
@@ -71,14 +75,20 @@ def _wider_parts(pieces: int, piece: int) -> tuple[tuple[int, int], ...]:
     return tuple(runs[:0:-1])
 
 
+def _whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether text[start:stop] neither begins nor ends inside a word."""
+    inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not inside(start) and not inside(stop)
+
+
 class ItemFinder:
-    """Finds items in texts; an item of n characters may have ``int(n * error_rate)`` edits."""
+    """Finds items in texts; an item of n characters may have ``int(n * error_rate)`` edits, a short one none."""
 
     def __init__(self, items: tuple[tuple[int | None, str], ...], error_rate: float):
         self.items: list[Item] = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            count = int(len(text) * error_rate) + 1
+            count = int(len(text) * error_rate) + 1 if len(text) >= EXACT_BELOW else 1
             masks: dict[str, int] = {}
             for i, char in enumerate(text):
                 masks[char] = masks.get(char, 0) | 1 << i
@@ -115,6 +125,8 @@ class ItemFinder:
             for number, piece in places:
                 item, at = self.items[number], last + 1 - size
                 begin = at - item.cuts[piece]
+                if len(item.text) < EXACT_BELOW and not _whole_words(text, at, last + 1):
+                    continue
                 if begin not in begins.get(number, ()) and self._goes_on(text, item, piece, at):
                     begins.setdefault(number, set()).add(begin)
         found = []
@@ -133,15 +145,10 @@ class ItemFinder:
         return sorted(found, key=lambda match: (match[0] is None, match[0] or 0, match[1], match[2]))
 
 
-@lru_cache(maxsize=4)
-def _finder(items: tuple[tuple[int | None, str], ...], error_rate: float) -> ItemFinder:
-    return ItemFinder(items, error_rate)
-
-
 def _matches_column(items: tuple[tuple[int | None, str], ...], error_rate: float):
     @F.arrow_udf(MATCHES)
     def matches(texts: pa.Array) -> pa.Array:
-        finder = _finder(items, error_rate)
+        finder = held_by_worker(ItemFinder, items, error_rate)
         rows = [
             [dict(zip(("item_id", "edits", "position"), match)) for match in finder.find(plain(text))]
             for text in whole_texts(texts)
@@ -152,44 +159,48 @@ def _matches_column(items: tuple[tuple[int | None, str], ...], error_rate: float
     return matches
 
 
-def with_benchmark_matches(
-    documents: DataFrame, benchmark: DataFrame, column: str, error_rate: float = 0.1, shortest_item: int = 20
-) -> DataFrame:
-    """``documents`` with a list of the benchmark items (item_id, text) that each text holds.
+def item_slices(benchmark: DataFrame) -> Iterator[tuple[tuple[tuple[int | None, str], ...], bool]]:
+    """Distinct items (item_id, plain text) of ``benchmark``, about CHARS_AT_ONCE characters at a time.
 
-    Case and the width of white space don't count.  Items of fewer than
-    ``shortest_item`` characters, null or empty ones among them, match
-    nothing; a null text holds nothing.  The items go to the tasks in slices
-    of about four million characters, one column each, so any number of items
-    can be searched.
+    With each slice comes whether it is the only one.  Null and empty items
+    are left out.
     """
-    usable = benchmark.select("item_id", F.col("text").alias("item")).filter(F.length("item") >= shortest_item)
-    total = usable.agg(F.sum(F.length("item"))).first()[0] or 0
-    slices = total // CHARS_AT_ONCE + 1
-    parts = []
+    usable = benchmark.select("item_id", "text").filter(F.length("text") > 0)
+    slices = (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // CHARS_AT_ONCE + 1
     for number in range(slices):
-        rows = usable.filter(F.pmod(F.xxhash64("item_id", "item"), F.lit(slices)) == number).distinct().collect()
-        items = sorted(((row.item_id, plain(row.item)) for row in rows), key=lambda item: (item[0] is None, item))
-        items = tuple(item for item in items if len(item[1]) >= shortest_item)
-        parts.append(_matches_column(items, error_rate)("text"))
-    return documents.select("*", F.concat(*parts).alias(column))
+        rows = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).distinct().collect()
+        items = {(row.item_id, text) for row in rows if (text := plain(row.text))}
+        yield tuple(sorted(items, key=lambda item: (item[0] is None, item[0] or 0, item[1]))), slices == 1
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """(doc_id, item_id, edits, position) of every benchmark item in every document.
+    """(doc_id, item_id, edits, position) of every benchmark item (item_id, text) in every document.
 
-    ``position`` is where the match ends in the text after white space has
-    been narrowed.  An item that occurs often in one text is listed once, at
-    its best place.  Repeated rows each give their matches.
+    Case and the width of white space don't count.  Items of fewer than
+    ``EXACT_BELOW`` characters must occur unchanged, as whole words; null or
+    empty ones match nothing, and a null text holds nothing.  ``position`` is
+    where the match ends in the text after white space has been narrowed.  An
+    item that occurs often in one text is listed once, at its best place.
+    Repeated documents each give their matches.  The documents are read once
+    per slice of the benchmark, whose matches are written before the next.
     """
-    found = with_benchmark_matches(documents.select("doc_id", "text"), benchmark, "matches", error_rate)
-    return found.select("doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+    found = []
+    for items, alone in item_slices(benchmark):
+        matches = documents.select("doc_id", F.explode(_matches_column(items, error_rate)("text")).alias("match"))
+        matches = matches.select("doc_id", "match.*")
+        found.append(matches if alone else written(matches, "benchmark-matches"))
+    return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """Rows of ``documents`` whose text holds no benchmark item; all columns are kept."""
-    found = with_benchmark_matches(documents, benchmark, "__matches", error_rate)
-    return found.filter(F.size("__matches") == 0).select(documents.columns)
+    """Rows of ``documents`` whose text holds no benchmark item, by the rules of ``benchmark_matches``.
+
+    All columns are kept.  Each slice of the benchmark reads what the ones before it left.
+    """
+    for items, alone in item_slices(benchmark):
+        documents = documents.filter(F.size(_matches_column(items, error_rate)("text")) == 0)
+        documents = documents if alone else written(documents, "uncontaminated")
+    return documents
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from ratecraft.llm import decontaminate
 from ratecraft.llm.decontaminate import ItemFinder, benchmark_matches, drop_contaminated, plain
 
 
@@ -54,7 +55,7 @@ def test_odd_rows_and_empty_tables(spark):
         ],
         "doc_id long, text string, matches string",
     )
-    benchmark = spark.createDataFrame([(7, passage), (8, None), (9, ""), (10, "of"), (11, passage)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(7, passage), (8, None), (9, ""), (10, "os"), (11, passage)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.edits) for r in benchmark_matches(documents, benchmark).collect()}
     assert found == {(d, i, e) for d, e in ((1, 0), (2, 1), (None, 0)) for i in (7, 11)}
     kept = drop_contaminated(documents, benchmark)
@@ -65,3 +66,26 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_white_space_and_case_are_narrowed():
     assert plain("  A\tb\n\nC ") == "a b c"
+
+
+def test_short_items_match_unchanged_and_as_whole_words(spark):
+    texts = ["What is 7 x 8?", "so what  IS 7 X 8? yes", "what is 7 x 9?", "what is 7 x 8?5", "somewhat is 7 x 8?", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "what is 7 x 8?"), (2, " "), (3, "yes")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in benchmark_matches(documents, benchmark).collect()}
+    assert found == {(0, 1, 0), (1, 1, 0), (1, 3, 0), (3, 1, 0)}
+    assert sorted(r.doc_id for r in drop_contaminated(documents, benchmark).collect()) == [2, 4, 5]
+
+
+def test_a_benchmark_of_several_slices(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [(i, "".join(rng.choices("abcdefgh ", k=rng.choice([12, 60, 100]))).strip()) for i in range(40)]
+    documents = [(i, f"{items[i][1]} and {items[-i - 1][1]}" if i % 2 else f"clean text {i}") for i in range(20)]
+    documents = spark.createDataFrame(documents, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = lambda found: sorted(tuple(r) for r in found.collect())
+    want = rows(benchmark_matches(documents, benchmark)), rows(drop_contaminated(documents, benchmark))
+    monkeypatch.setattr(decontaminate, "CHARS_AT_ONCE", 1000)
+    assert sum(1 for _ in decontaminate.item_slices(benchmark)) > 2
+    assert (rows(benchmark_matches(documents, benchmark)), rows(drop_contaminated(documents, benchmark))) == want
+    assert len(want[0]) >= 20 and len(want[1]) == 10
