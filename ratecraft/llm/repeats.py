@@ -5,8 +5,11 @@ named by the least rolling hash of the 8-byte strings inside it, so equal
 strings always fall into phrases of the same name, wherever they stand.
 Neighbouring phrases overlap by 49 bytes, and every 50-byte string starts in
 exactly one.  Phrases that a batch of documents repeats are settled on the
-spot; the others travel, compressed, to the bucket of their name, where all
-strings of the bucket are put in order and equal ones stand side by side.
+spot; the others travel, compressed, to the bucket of their name.  There each
+different phrase enters a dictionary once, the strings of the dictionary are
+put in suffix order, and the parse, which tells the documents of each phrase,
+gives the earliest document of every string.  As no string crosses a phrase,
+the suffixes of the parse need no order of their own.
 
 Some names are so frequent that their phrases would outgrow any one bucket.
 They are counted first, and their 50-byte strings travel one by one, as hashes,
@@ -115,6 +118,43 @@ def name_sizes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     return names, np.bincount(same, counts + size - 1, len(names)).astype(np.int64)
 
 
+def _phrase_numbers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each phrase in a dictionary of the different ones, and where in the list each of these came first."""
+    raw, numbers = data.tobytes(), {}
+    found = [numbers.setdefault(raw[low:high], len(numbers)) for low, high in zip(starts.tolist(), (starts + lengths).tolist())]
+    found = np.array(found, dtype=np.int64)
+    return found, np.unique(found, return_index=True)[1]
+
+
+def least_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """For each ``size``-byte string of ``data``, the smallest owner of a string equal to it.
+
+    The strings are put in suffix order by their first 8 bytes, then, among
+    strings that agree so far, by as many further bytes as fit one number with
+    the place of their group.  Groups of one owner need no further order.
+    """
+    padded = np.r_[data, np.zeros(8, dtype=np.uint8)].tobytes()
+    words = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,)).astype(np.uint64)  # 8 bytes from each place on
+    least, order = np.empty(len(starts), dtype=np.int64), np.arange(len(starts))
+    keys, done = words[starts], 8
+    while len(order):
+        ranks = np.argsort(keys)
+        order, keys = order[ranks], keys[ranks]
+        own = owners[order]
+        begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        sizes, low = np.diff(np.r_[begins, len(order)]), np.minimum.reduceat(own, begins)
+        least[order] = np.repeat(low, sizes)
+        if done == size:
+            break
+        several = low != np.maximum.reduceat(own, begins)
+        order, groups = order[np.repeat(several, sizes)], int(several.sum())
+        more = min((64 - groups.bit_length()) // 8, size - done)
+        keys = np.repeat(np.arange(groups, dtype=np.uint64) << np.uint64(8 * more), sizes[several])
+        keys |= words[starts[order] + done] >> np.uint64(64 - 8 * more)
+        done += more
+    return least
+
+
 def _also_earlier(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether the hash of each string occurs with a smaller owner too."""
     order = np.argsort(hashes)
@@ -155,12 +195,10 @@ def parse_texts(
     data, windows, begins, counts, document, names = _cut(texts, size)
     if not len(windows):
         return
-    starts, hashes = windows[begins], rolling_hashes(data, size)[windows]
+    starts = windows[begins]
     ends = np.cumsum([len(text) for text in texts])
     lengths = np.diff(ends, prepend=0)
-    # A run of one name may be long; its digest then sums the hashes of all its strings.
-    whole = np.add.reduceat(_mixed(hashes + (np.arange(len(windows)) - np.repeat(begins, counts)).astype(np.uint64)), begins)
-    _, first, same = np.unique(whole, return_index=True, return_inverse=True)
+    same, first = _phrase_numbers(data, starts, counts + size - 1)
     ids, tags = ids[order], np.array([text_tag(text) for text in texts], dtype=np.int64)
     places = starts - (ends - lengths)[document] + (tags[document] << TAG_BITS)
     owners = ids[document]
@@ -174,6 +212,7 @@ def parse_texts(
         rows = np.flatnonzero(often)
         phrase = np.repeat(rows, counts[rows])
         string = _gathered(np.arange(len(windows)), begins[rows], counts[rows])
+        hashes = rolling_hashes(data, size)[windows]
         strings = np.stack([owners[phrase], places[phrase] + string - begins[phrase], hashes[string].view(np.int64)])
         stretches, strings = split_strings(strings, size)
         if len(stretches[0]):
@@ -202,10 +241,15 @@ def repeated_stretches(packed: list[tuple[int, bytes]], size: int) -> tuple[np.n
     owners, places, lengths, data = (np.concatenate(column) for column in zip(*parts))
     counts = lengths - size + 1
     starts = np.cumsum(lengths) - lengths
+    entries, first = _phrase_numbers(data, starts, lengths)
+    least = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(least, entries, owners)
+    strings = np.cumsum(counts[first]) - counts[first]  # number of each entry's first string in the dictionary
+    held = np.repeat(np.arange(len(first)), counts[first])
+    least = least_owners(data, _gathered(np.arange(len(data)), starts[first], counts[first]), least[held], size)
     phrase = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = rolling_hashes(data, size)[starts[phrase] + within]
-    repeated = _also_earlier(hashes, owners[phrase])
+    repeated = least[strings[entries][phrase] + within] < owners[phrase]
     border = np.r_[True, phrase[1:] != phrase[:-1]]
     begins = np.flatnonzero(repeated & (border | ~np.r_[False, repeated[:-1]]))
     lasts = np.flatnonzero(repeated & (np.r_[border[1:], True] | ~np.r_[repeated[1:], False]))

@@ -72,6 +72,19 @@ def test_single_strings_are_compared_in_steps(monkeypatch):
     assert found == {int(p) for o, p, h in strings.T if o > strings[0, strings[2] == h].min()}
 
 
+def test_suffix_order_gives_the_least_owner_of_equal_strings():
+    rng = np.random.default_rng(9)
+    for size in (8, 9, 16, 50):
+        data = np.concatenate([rng.integers(0, 2, 400, dtype=np.uint8) * 255, np.zeros(200, np.uint8), np.tile(np.arange(60, dtype=np.uint8), 9)])
+        starts = rng.permutation(len(data) - size + 1)
+        owners = rng.integers(-5, 40, len(starts))
+        first: dict[bytes, int] = {}
+        strings = [data[at : at + size].tobytes() for at in starts]
+        for string, owner in zip(strings, owners.tolist()):
+            first[string] = min(owner, first.get(string, owner))
+        assert repeats.least_owners(data, starts, owners, size).tolist() == [first[string] for string in strings]
+
+
 def test_all_documents(spark):
     from tests.conftest import data_dir
 
