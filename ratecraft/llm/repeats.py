@@ -118,12 +118,14 @@ def name_sizes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     return names, np.bincount(same, counts + size - 1, len(names)).astype(np.int64)
 
 
-def _phrase_numbers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each phrase in a dictionary of the different ones, and where in the list each of these came first."""
-    raw, numbers = data.tobytes(), {}
-    found = [numbers.setdefault(raw[low:high], len(numbers)) for low, high in zip(starts.tolist(), (starts + lengths).tolist())]
-    found = np.array(found, dtype=np.int64)
-    return found, np.unique(found, return_index=True)[1]
+def _dictionary(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The dictionary entry of each phrase of ``data``, and the bytes and lengths of all entries."""
+    offsets = np.r_[0, np.cumsum(lengths)]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).dictionary_encode()
+    _, offsets, entries = encoded.dictionary.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64)[: len(encoded.dictionary) + 1]
+    return encoded.indices.to_numpy(), np.frombuffer(entries, dtype=np.uint8)[: offsets[-1]], np.diff(offsets)
 
 
 def least_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
@@ -195,14 +197,19 @@ def parse_texts(
     data, windows, begins, counts, document, names = _cut(texts, size)
     if not len(windows):
         return
-    starts = windows[begins]
+    starts, hashes = windows[begins], rolling_hashes(data, size)[windows]
     ends = np.cumsum([len(text) for text in texts])
     lengths = np.diff(ends, prepend=0)
-    same, first = _phrase_numbers(data, starts, counts + size - 1)
+    # A run of one name may be long; its digest then sums the hashes of all its strings.
+    whole = np.add.reduceat(_mixed(hashes + (np.arange(len(windows)) - np.repeat(begins, counts)).astype(np.uint64)), begins)
+    _, first, same = np.unique(whole, return_index=True, return_inverse=True)
     ids, tags = ids[order], np.array([text_tag(text) for text in texts], dtype=np.int64)
     places = starts - (ends - lengths)[document] + (tags[document] << TAG_BITS)
     owners = ids[document]
     settled = owners > owners[first[same]]
+    copies, raw = np.flatnonzero(settled), data.tobytes()
+    spans = zip(starts[copies].tolist(), starts[first[same[copies]]].tolist(), (counts[copies] + size - 1).tolist())
+    settled[copies] = [raw[at : at + length] == raw[earlier : earlier + length] for at, earlier, length in spans]
     if settled.any():
         stops = places[settled] + counts[settled] + size - 1
         bucket = int(names[0] % np.uint64(buckets))
@@ -212,7 +219,6 @@ def parse_texts(
         rows = np.flatnonzero(often)
         phrase = np.repeat(rows, counts[rows])
         string = _gathered(np.arange(len(windows)), begins[rows], counts[rows])
-        hashes = rolling_hashes(data, size)[windows]
         strings = np.stack([owners[phrase], places[phrase] + string - begins[phrase], hashes[string].view(np.int64)])
         stretches, strings = split_strings(strings, size)
         if len(stretches[0]):
@@ -240,16 +246,16 @@ def repeated_stretches(packed: list[tuple[int, bytes]], size: int) -> tuple[np.n
     parts = [_unpacked(blob, count) for count, blob in packed]
     owners, places, lengths, data = (np.concatenate(column) for column in zip(*parts))
     counts = lengths - size + 1
-    starts = np.cumsum(lengths) - lengths
-    entries, first = _phrase_numbers(data, starts, lengths)
-    least = np.full(len(first), np.iinfo(np.int64).max)
+    entries, known, sizes = _dictionary(data, lengths)
+    least = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(least, entries, owners)
-    strings = np.cumsum(counts[first]) - counts[first]  # number of each entry's first string in the dictionary
-    held = np.repeat(np.arange(len(first)), counts[first])
-    least = least_owners(data, _gathered(np.arange(len(data)), starts[first], counts[first]), least[held], size)
+    sizes = sizes - size + 1  # strings of each entry
+    strings = np.cumsum(sizes) - sizes
+    begin = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (size - 1), sizes)
+    least = least_owners(known, begin, np.repeat(least, sizes), size)
     phrase = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
-    repeated = least[strings[entries][phrase] + within] < owners[phrase]
+    repeated = least[np.repeat(strings[entries], counts) + within] < owners[phrase]
     border = np.r_[True, phrase[1:] != phrase[:-1]]
     begins = np.flatnonzero(repeated & (border | ~np.r_[False, repeated[:-1]]))
     lasts = np.flatnonzero(repeated & (np.r_[border[1:], True] | ~np.r_[repeated[1:], False]))
