@@ -17,9 +17,12 @@ Scale notes
   about ``block**2`` pairs of one user.  Ordinary users have ``g = 1`` and are
   not replicated.
 * Businesses that cannot reach ``min_co_ratings`` are removed before the
-  self-join: a pair's count is at most ``lines(a) * max_copies``, where
-  ``max_copies`` is the largest line count of any cell.  The bound is exact
-  with copies and repeated keys, so pruning never changes a result.
+  self-join: a pair's count is at most the sum, over the raters of one side,
+  of their lines there times the largest line count of any of their cells.
+  The bound holds with copies and repeated keys, so pruning never changes a
+  result.
+* Businesses are numbered in id order before the self-join, and named again
+  once unsupported pairs are gone: pairs outnumber the lines many times.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import pearson_from_sums
+from ratecraft.operators.numbering import numbered
 from ratecraft.session import run_dir, written
 
 # Default thresholds of the similarity graph: co-ratings a pair needs, and the similarity an edge must exceed.
@@ -37,6 +41,8 @@ MIN_CO_RATINGS = 40
 MIN_SIM = 0.1
 # Largest number of one user's cells on one side of a grid cell.
 DEFAULT_BLOCK = 2048
+# Pairs whose sums one task keeps.
+PAIRS_PER_TASK = 1 << 20
 
 
 def line_weight(lines: DataFrame) -> Column:
@@ -153,13 +159,37 @@ def co_rating_pairs(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 
 def supported_businesses(cells: DataFrame, min_co_ratings: int) -> DataFrame:
     """Businesses that can be in a pair with at least ``min_co_ratings`` co-ratings."""
-    lines = cells.groupBy("business_id").agg(F.sum("cnt").alias("_lines"))
-    max_copies = cells.agg(F.max("cnt").alias("_m"))
-    return (
-        lines.crossJoin(F.broadcast(max_copies))
-        .where(F.col("_lines") * F.col("_m") >= F.lit(min_co_ratings))
-        .select("business_id")
-    )
+    users = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_cells"), F.max("cnt").alias("_most"))
+    reach = cells.join(users.where(F.col("_cells") > 1), "user_id").groupBy("business_id")
+    reach = reach.agg(F.sum(F.col("cnt") * F.col("_most")).alias("_reach"))
+    return reach.where(F.col("_reach") >= F.lit(min_co_ratings)).select("business_id")
+
+
+def numbered_businesses(cells: DataFrame, businesses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of ``businesses`` with numbers in id order as ``business_id``, written once, and the names of the numbers."""
+    names = numbered(businesses, ["business_id"], "_number")
+    coded = cells.join(names, "business_id").withColumn("business_id", F.col("_number")).select(*cells.columns)
+    return written(coded, "numbered_cells"), names
+
+
+def named_pairs(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """``pairs`` of numbered businesses with the ids themselves in ``business_a`` and ``business_b``."""
+    columns = pairs.columns
+    for end in ("business_a", "business_b"):
+        name = names.select(F.col("_number").alias(end), F.col("business_id").alias("_name"))
+        pairs = pairs.join(name, end).drop(end).withColumnRenamed("_name", end)
+    return pairs.select(*columns)
+
+
+def dealt_out(pairs: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``pairs`` of ``cells`` by ``keys``, in as many partitions as keep the sums of each in memory.
+
+    Most pairs of businesses meet only once or twice, so adding them up before
+    they are dealt out would fill memory and disk and save little.
+    """
+    degree = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+    total = degree.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
+    return pairs.repartition(int(total // PAIRS_PER_TASK) + 1, *keys)
 
 
 def pair_statistics(
@@ -172,11 +202,11 @@ def pair_statistics(
 
     Only pairs with ``n_co >= min_co_ratings`` are returned.
     """
-    cells = rating_cells(lines)
-    if prune and min_co_ratings > 1:
-        cells = cells.join(supported_businesses(cells, min_co_ratings), "business_id", "left_semi")
-    pairs = self_pairs(cells, ["cnt", "s", "q"], block)
-    stats = pairs.groupBy("business_a", "business_b").agg(
+    cells = written(rating_cells(lines), "rating_cells")
+    supported = supported_businesses(cells, min_co_ratings) if prune and min_co_ratings > 1 else cells.select("business_id").distinct()
+    cells, names = numbered_businesses(cells, supported)
+    pairs = self_pairs(cells, ["cnt", "s", "q"], block).drop("user_id")
+    stats = dealt_out(pairs, cells, ["business_a", "business_b"]).groupBy("business_a", "business_b").agg(
         F.sum(F.col("a_cnt") * F.col("b_cnt")).alias("n_co"),
         F.count(F.lit(1)).alias("n_raters"),
         F.sum(F.col("a_s") * F.col("b_cnt")).alias("sx"),
@@ -185,7 +215,7 @@ def pair_statistics(
         F.sum(F.col("b_q") * F.col("a_cnt")).alias("syy"),
         F.sum(F.col("a_s") * F.col("b_s")).alias("sxy"),
     )
-    return stats.where(F.col("n_co") >= F.lit(min_co_ratings))
+    return named_pairs(stats.where(F.col("n_co") >= F.lit(min_co_ratings)), names)
 
 
 def with_similarity(stats: DataFrame) -> DataFrame:

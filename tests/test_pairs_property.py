@@ -73,3 +73,18 @@ def test_heavy_user_grid_spreads_pairs(spark):
     pairs = similarity.self_pairs(cells, ["cnt"], block=8)
     assert pairs.count() == 60 * 59 // 2 + 1
     assert pairs.select("business_a", "business_b", "user_id").distinct().count() == pairs.count()
+
+
+def test_copies_elsewhere_do_not_keep_a_thin_business(spark):
+    # Made-up lines: one cell has 20 copies, and no rater of "thin" has any.
+    rows = [("u0", "a", 4)] * 20 + [("u0", "b", 4)] * 2 + [(f"u{i}", b, 3) for i in (1, 2, 3) for b in ("thin", "a")]
+    cells = similarity.rating_cells(spark.createDataFrame(rows, "user_id string, business_id string, rating int"))
+    assert {r.business_id for r in similarity.supported_businesses(cells, 40).collect()} == {"a", "b"}
+
+
+def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 10)
+    rows = [("u", f"b{i}", 1) for i in range(10)]  # 45 pairs
+    cells = similarity.rating_cells(spark.createDataFrame(rows, "user_id string, business_id string, rating int"))
+    pairs = similarity.self_pairs(cells, ["cnt"])
+    assert similarity.dealt_out(pairs, cells, ["business_a", "business_b"]).rdd.getNumPartitions() == 5
