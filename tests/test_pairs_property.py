@@ -9,7 +9,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ratecraft.operators import similarity
+from ratecraft.operators import incremental, similarity
 
 lines_strategy = st.lists(
     st.tuples(st.sampled_from(["u1", "u2", "u3", "u4"]), st.sampled_from(["a", "b", "c", "d", "e"]), st.integers(1, 5)),
@@ -88,3 +88,13 @@ def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
     cells = similarity.rating_cells(spark.createDataFrame(rows, "user_id string, business_id string, rating int"))
     pairs = similarity.self_pairs(cells, ["cnt"])
     assert similarity.dealt_out(pairs, cells, ["business_a", "business_b"]).rdd.getNumPartitions() == 5
+
+
+def test_a_rater_of_old_and_new_lines_counts_once_without_user_ids_in_the_sums(spark):
+    schema = "user_id string, business_id string, rating int"
+    history = similarity.rating_cells(spark.createDataFrame([("u", "a", 1), ("u", "b", 2)], schema))
+    batch = spark.createDataFrame([("u", "a", 3), ("u", "c", 4), ("v", "a", 5), ("v", "c", 5)], schema)
+    deltas = incremental.batch_pair_deltas(batch, history)
+    got = {(r.business_a, r.business_b): (r.n_co, r.n_raters) for r in deltas.collect()}
+    assert got == {("a", "b"): (1, 0), ("a", "c"): (3, 2), ("b", "c"): (1, 1)}
+    assert "distinct" not in deltas._jdf.queryExecution().optimizedPlan().toString()
