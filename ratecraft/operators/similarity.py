@@ -23,13 +23,15 @@ Scale notes
   result.
 * Businesses are numbered in id order before the self-join, and named again
   once unsupported pairs are gone: pairs outnumber the lines many times.
+* Both the self-join and the sums run in as many tasks as the pairs need, not
+  the cells, which are few: a task then never holds more pairs than fit in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import pearson_from_sums
@@ -41,7 +43,7 @@ MIN_CO_RATINGS = 40
 MIN_SIM = 0.1
 # Largest number of one user's cells on one side of a grid cell.
 DEFAULT_BLOCK = 2048
-# Pairs whose sums one task keeps.
+# Pairs that one task makes, or whose sums it keeps.
 PAIRS_PER_TASK = 1 << 20
 
 
@@ -94,6 +96,11 @@ def training_cells(lines: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _tasks_for(ordered_pairs: int | None) -> int:
+    """Tasks for a number of pairs in which each stands twice, once in either order."""
+    return (ordered_pairs or 0) // 2 // PAIRS_PER_TASK + 1
+
+
 def self_pairs(
     cells: DataFrame,
     value_cols: Sequence[str],
@@ -107,17 +114,21 @@ def self_pairs(
     ``b_<col>`` for each of ``value_cols``.  Heavy groups are spread over a
     grid as described in the module notes.  With ``materialize`` the cells,
     with their grid size and grid position, are written once and both sides
-    of the self-join read that table, instead of each side recomputing them.
+    of the self-join read that table, instead of each side recomputing them;
+    the join then runs in as many tasks as its pairs need.
     """
-    degree = cells.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
     grid = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block))).cast("int")
     sized = (
-        cells.join(degree, group)
+        cells.where(F.col(group).isNotNull())
+        .withColumn("_d", F.count(F.lit(1)).over(Window.partitionBy(group)))
+        .where(F.col("_d") > 1)
         .withColumn("_g", grid)
         .withColumn("_h", F.pmod(F.xxhash64("business_id"), F.col("_g")).cast("int"))
     )
+    tasks = 1
     if materialize:
-        sized = written(sized.select(group, "business_id", *value_cols, "_g", "_h"), "pair_cells")
+        sized = written(sized.select(group, "business_id", *value_cols, "_d", "_g", "_h"), "pair_cells")
+        tasks = _tasks_for(sized.agg(F.sum(F.col("_d") - 1)).first()[0])
     spread = F.explode(F.sequence(F.lit(0), F.col("_g") - 1))
     left = sized.select(
         group,
@@ -133,8 +144,12 @@ def self_pairs(
         F.col("business_id").alias("business_b"),
         *[F.col(c).alias(f"b_{c}") for c in value_cols],
     )
+    meeting = [group, "_x", "_y"]
+    if tasks > 1:
+        # The table's files are small, but neither side may go whole to every task.
+        left, right = left.repartition(tasks, *meeting), right.repartition(tasks, *meeting).hint("merge")
     return (
-        left.join(right, [group, "_x", "_y"])
+        left.join(right, meeting)
         .where(F.col("business_a") < F.col("business_b"))
         .drop("_x", "_y")
     )
@@ -157,10 +172,28 @@ def co_rating_pairs(lines: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     ).drop("_copy")
 
 
+def with_rater_totals(cells: DataFrame) -> DataFrame:
+    """``cells`` with the number of the rater's cells (``_cells``) and their largest line count (``_most``)."""
+    rater = Window.partitionBy("user_id")
+    return cells.select("*", F.count(F.lit(1)).over(rater).alias("_cells"), F.max("cnt").over(rater).alias("_most"))
+
+
+def numbered_rater_cells(lines: DataFrame) -> DataFrame:
+    """Rating cells with rater totals and a number for each ``user_id``, written once.
+
+    Lines are dealt out by rater once, which serves the cells, the totals and
+    the numbers alike.  A rater's number is the smallest row id of their cells.
+    """
+    cells = rating_cells(lines.where(F.col("user_id").isNotNull()).repartition("user_id"))
+    cells = with_rater_totals(cells.withColumn("_row", F.monotonically_increasing_id()))
+    number = F.min("_row").over(Window.partitionBy("user_id"))
+    return written(cells.withColumn("_rater", number).drop("user_id", "_row").withColumnRenamed("_rater", "user_id"), "rating_cells")
+
+
 def supported_businesses(cells: DataFrame, min_co_ratings: int) -> DataFrame:
     """Businesses that can be in a pair with at least ``min_co_ratings`` co-ratings."""
-    users = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_cells"), F.max("cnt").alias("_most"))
-    reach = cells.join(users.where(F.col("_cells") > 1), "user_id").groupBy("business_id")
+    sized = cells if "_most" in cells.columns else with_rater_totals(cells)
+    reach = sized.where(F.col("_cells") > 1).groupBy("business_id")
     reach = reach.agg(F.sum(F.col("cnt") * F.col("_most")).alias("_reach"))
     return reach.where(F.col("_reach") >= F.lit(min_co_ratings)).select("business_id")
 
@@ -188,8 +221,8 @@ def dealt_out(pairs: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFr
     they are dealt out would fill memory and disk and save little.
     """
     degree = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
-    total = degree.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
-    return pairs.repartition(int(total // PAIRS_PER_TASK) + 1, *keys)
+    total = degree.agg(F.sum(F.col("_d") * (F.col("_d") - 1))).first()[0]
+    return pairs.repartition(_tasks_for(total), *keys)
 
 
 def pair_statistics(
@@ -202,9 +235,9 @@ def pair_statistics(
 
     Only pairs with ``n_co >= min_co_ratings`` are returned.
     """
-    cells = written(rating_cells(lines), "rating_cells")
+    cells = numbered_rater_cells(lines)
     supported = supported_businesses(cells, min_co_ratings) if prune and min_co_ratings > 1 else cells.select("business_id").distinct()
-    cells, names = numbered_businesses(cells, supported)
+    cells, names = numbered_businesses(cells.drop("_cells", "_most"), supported)
     pairs = self_pairs(cells, ["cnt", "s", "q"], block).drop("user_id")
     stats = dealt_out(pairs, cells, ["business_a", "business_b"]).groupBy("business_a", "business_b").agg(
         F.sum(F.col("a_cnt") * F.col("b_cnt")).alias("n_co"),

@@ -90,6 +90,15 @@ def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
     assert similarity.dealt_out(pairs, cells, ["business_a", "business_b"]).rdd.getNumPartitions() == 5
 
 
+def test_pairs_are_made_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 4)
+    rows = [(f"u{i % 5}", f"b{i}", 1) for i in range(25)]  # 5 raters with 10 pairs each
+    cells = similarity.rating_cells(spark.createDataFrame(rows, "user_id string, business_id string, rating int"))
+    pairs = similarity.self_pairs(cells, ["cnt"])
+    assert pairs.rdd.getNumPartitions() == 13
+    assert pairs.count() == 50
+
+
 def test_a_rater_of_old_and_new_lines_counts_once_without_user_ids_in_the_sums(spark):
     schema = "user_id string, business_id string, rating int"
     history = similarity.rating_cells(spark.createDataFrame([("u", "a", 1), ("u", "b", 2)], schema))
