@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.aggregates import global_mean_rating, item_mean_rating, user_mean_rating
 from ratecraft.operators.similarity import directed_edges, rated_value_cells
+from ratecraft.session import written
 
 TOP_K = 10
 
@@ -76,7 +77,9 @@ def candidate_cells(
     Columns: ``user_id, business_id, neighbour_id, neighbour_rating, cnt`` and ``edge_columns``.
     """
     directed = directed_edges(edges).select("business_id", "neighbour_id", *edge_columns)
-    degree = directed.groupBy("business_id").agg(F.count(F.lit(1)).alias("_degree"))
+    degree = written(directed.groupBy("business_id").agg(F.count(F.lit(1)).alias("_degree")), "degrees")
+    # Lines on businesses without an edge are never candidates; most are gone before any is dealt out.
+    cells = cells.join(degree.select(F.col("business_id").alias("neighbour_id")), "neighbour_id", "left_semi")
     history = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("_history"))
     sized = keys.join(degree, "business_id").join(history, "user_id")
     by_business = sized.where(F.col("_degree") <= F.col("_history")).select("user_id", "business_id")
