@@ -270,9 +270,10 @@ def _activity_bucket(n):
 
 def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """CF error on validation by the user's number of training lines."""
-    scores = cf_scores(spark, data_dir)
-    counts = aggregates.user_mean_rating(train_lines(spark, data_dir)).select("user_id", "n_ratings")
-    bucketed = scores.join(counts, "user_id", "left").withColumn(
+    train = numbered_training(spark, data_dir)
+    scores = line_scores(spark, data_dir, train, ("rating",))
+    counts = aggregates.user_mean_rating(train.cells).select(F.col("user_id").alias("user_number"), "n_ratings")
+    bucketed = scores.join(counts, "user_number", "left").withColumn(
         "bucket", _activity_bucket(F.coalesce(F.col("n_ratings"), F.lit(0)))
     )
     return bucketed.groupBy("bucket").agg(
