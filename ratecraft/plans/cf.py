@@ -140,10 +140,18 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.candidate_cells(keys, neighbours.neighbour_cells(train), _edges(train, MIN_CO_RATINGS, MIN_SIM))
 
 
+def _numbered_candidates(spark: SparkSession, data_dir: str) -> tuple[training.NumberedTraining, DataFrame]:
+    """Candidates per distinct request, by number, and the training lines that name them."""
+    train = numbered_training(spark, data_dir)
+    keys = neighbours.request_keys(training.by_number(train.coded(val_lines(spark, data_dir), ())))
+    edges = _edges(train.cells, MIN_CO_RATINGS, MIN_SIM)
+    return train, neighbours.candidate_cells(keys, neighbours.neighbour_cells(train.cells), edges)
+
+
 def neighbour_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct request, the user's training lines linked to the requested business."""
-    cells = _candidates(spark, data_dir)
-    return cells.select(
+    train, cells = _numbered_candidates(spark, data_dir)
+    return train.named(cells).select(
         "user_id",
         "business_id",
         "neighbour_id",
