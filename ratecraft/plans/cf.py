@@ -167,7 +167,8 @@ SELECT user_id, business_id, neighbour_id, neighbour_rating, sim FROM cand"""
 
 def top_k_neighbours(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """The ``top_k`` best candidates per request, ranked 1, 2, ..."""
-    return neighbours.expand_ranks(neighbours.top_k_cells(_candidates(spark, data_dir), top_k))
+    train, cells = _numbered_candidates(spark, data_dir)
+    return neighbours.expand_ranks(train.named(neighbours.top_k_cells(cells, top_k)))
 
 
 TOP_K_NEIGHBOURS_SQL = f"""WITH {RATING_CTES}, {PAIR_CTES}, {CF_CTES}
