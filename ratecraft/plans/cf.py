@@ -134,12 +134,6 @@ def item_similarity_edges(
 ITEM_SIMILARITY_EDGES_SQL = f"WITH {RATING_CTES}, {PAIR_CTES} SELECT * FROM edges"
 
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = training_cells(spark, data_dir)
-    keys = neighbours.request_keys(val_lines(spark, data_dir))
-    return neighbours.candidate_cells(keys, neighbours.neighbour_cells(train), _edges(train, MIN_CO_RATINGS, MIN_SIM))
-
-
 def _numbered_candidates(spark: SparkSession, data_dir: str) -> tuple[training.NumberedTraining, DataFrame]:
     """Candidates per distinct request, by number, and the training lines that name them."""
     train = numbered_training(spark, data_dir)
@@ -177,8 +171,9 @@ SELECT user_id, business_id, rank, neighbour_id, neighbour_rating, sim FROM top"
 
 def neighbour_weighted_rating(spark: SparkSession, data_dir: str, top_k: int = TOP_K) -> DataFrame:
     """Similarity-weighted mean neighbour rating per request with neighbours."""
-    est = neighbours.weighted_estimates(_candidates(spark, data_dir), top_k)
-    return est.select("user_id", "business_id", "n_neighbours", "estimate")
+    train, cells = _numbered_candidates(spark, data_dir)
+    est = neighbours.weighted_estimates(cells, top_k)
+    return train.named(est.select("user_id", "business_id", "n_neighbours", "estimate"))
 
 
 NEIGHBOUR_WEIGHTED_RATING_SQL = f"""WITH {RATING_CTES}, {PAIR_CTES}, {CF_CTES}
